@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 
 from viewrank.schemas import DEFAULT_REPORT_PREFIX, DUMP_FILE_TIME_FORMAT, HOUR_KEY_FORMAT
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def interval_hours(n: int) -> Column:
+    """A literal interval of ``n`` hours."""
+    return F.expr(f"INTERVAL {int(n)} HOURS")
+
 
 # A key is exactly yyyy-MM-dd-HH in ASCII digits.
 _HOUR_KEY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})$"
@@ -54,7 +59,7 @@ def dump_file_hour(file_name: Column | str) -> Column:
     ``pageviews-20260301-000000.gz`` covers 2026-02-28 23:00; the shift rolls
     the day, month and year.  A name that is not a dump name gives null.
     """
-    return _hour_from_fields(_col(file_name), _DUMP_NAME_PATTERN) - ONE_HOUR
+    return _hour_from_fields(_col(file_name), _DUMP_NAME_PATTERN) - interval_hours(1)
 
 
 def dump_file_key(file_name: Column | str) -> Column:
@@ -69,13 +74,13 @@ def dump_file_end(file_name: Column | str) -> Column:
 
 def dump_file_name(hour: Column | str) -> Column:
     """The name of the dump of an hour, taken from the hour plus one hour."""
-    end = _col(hour) + ONE_HOUR
+    end = _col(hour) + interval_hours(1)
     return F.concat(F.lit("pageviews-"), F.date_format(end, DUMP_FILE_TIME_FORMAT), F.lit(".gz"))
 
 
 def dump_dir_url(hour: Column | str, root: str) -> Column:
     """``root/yyyy/yyyy-MM`` of the hour plus one hour: the dump's directory."""
-    end = _col(hour) + ONE_HOUR
+    end = _col(hour) + interval_hours(1)
     return F.concat(F.lit(root.rstrip("/") + "/"), F.date_format(end, "yyyy/yyyy-MM"))
 
 

@@ -15,19 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.functions.hours import (
-    ONE_HOUR,
     dump_dir_url,
     dump_file_name,
     dump_url,
     format_hour_key,
     hour_floor,
+    interval_hours,
     parse_hour_key,
     report_dir,
 )
 from viewrank.schemas import DEFAULT_REPORT_PREFIX
 
-ONE_DAY = F.expr("INTERVAL 24 HOURS")
-
 
 def resolve_windows(requests: DataFrame) -> DataFrame:
     """One row per request: its validated hour range, or the reason it is invalid.
@@ -37,10 +35,10 @@ def resolve_windows(requests: DataFrame) -> DataFrame:
     A bound is null unless it is valid.  ``error`` is the first failing of
     ``start``, ``end`` and ``bucket``.  Equal or reversed bounds are valid.
     """
-    default_start = hour_floor(F.col("requested_at") - ONE_DAY)
+    default_start = hour_floor(F.col("requested_at") - interval_hours(24))
     start_ts = F.when(F.col("start_key").isNull(), default_start).otherwise(parse_hour_key("start_key"))
     end_given = F.col("end_key").isNotNull() & (F.col("end_key") != "")
-    end_ts = F.when(end_given, parse_hour_key("end_key")).otherwise(F.col("start_ts") + ONE_HOUR)
+    end_ts = F.when(end_given, parse_hour_key("end_key")).otherwise(F.col("start_ts") + interval_hours(1))
     error = (
         F.when(F.col("start_ts").isNull(), F.lit("start"))
         .when(F.col("end_ts").isNull(), F.lit("end"))
@@ -73,7 +71,7 @@ def expand_hours(windows: DataFrame) -> DataFrame:
     hours = F.explode(
         F.when(
             F.col("start_ts") < F.col("end_ts"),
-            F.sequence(F.col("start_ts"), F.col("end_ts") - ONE_HOUR, ONE_HOUR),
+            F.sequence(F.col("start_ts"), F.col("end_ts") - interval_hours(1), interval_hours(1)),
         )
     )
     keep = [c for c in windows.columns if c not in ("start_hour", "end_hour", "is_valid", "error")]

@@ -87,10 +87,13 @@ def is_blank(line: Column) -> Column:
     return line.rlike(r"^[\x00-\x20]*$")
 
 
-def parse_lines(lines: DataFrame, line_col: str = "line", options: dict[str, str] | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, line_col: str = "line", options: dict[str, str] | None = None, keep_blank: bool = False
+) -> DataFrame:
     """Parse dump lines held in a column, exactly as the CSV reader parses a dump.
 
-    Blank lines are dropped.  Adds ``domain_code, page_title, count_views`` and
+    Blank lines are dropped, or with ``keep_blank`` kept and flagged in a
+    ``blank`` column.  Adds ``domain_code, page_title, count_views`` and
     ``well_formed``: the line has three or four fields, the first two non-empty,
     the third a 64-bit integer and the fourth, if present, an integer.  All
     parsing runs in the JVM (``from_csv``), so no Python touches the rows.
@@ -101,9 +104,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line", options: dict[str, str
     typed = F.from_csv(line, PAGE_VIEW_DDL, opts)
     three = F.from_csv(line, _THREE_FIELDS, probe)
     four = F.from_csv(line, _FOUR_FIELDS, probe)
-    parsed = lines.where(~is_blank(line)).withColumns(
-        {"__typed": typed, "__three": three, "__four": four}
-    )
+    kept = lines.withColumn("blank", is_blank(line)) if keep_blank else lines.where(~is_blank(line))
+    parsed = kept.withColumns({"__typed": typed, "__three": three, "__four": four})
     has_three = F.col(f"__three.{_CORRUPT}").isNull()
     has_four = F.col(f"__four.{_CORRUPT}").isNull()
     fourth_is_integer = F.col("__four.f4").rlike(r"^[+-]?[0-9]+$")
@@ -114,7 +116,8 @@ def parse_lines(lines: DataFrame, line_col: str = "line", options: dict[str, str
         & F.col("__typed.count_views").isNotNull()
     )
     return parsed.select(
-        *[c for c in lines.columns],
+        *lines.columns,
+        *(["blank"] if keep_blank else []),
         F.col("__typed.domain_code").alias("domain_code"),
         F.col("__typed.page_title").alias("page_title"),
         F.col("__typed.count_views").alias("count_views"),
