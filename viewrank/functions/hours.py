@@ -2,8 +2,8 @@
 
 Hours are ``TIMESTAMP_NTZ`` values holding UTC.  Every expression here avoids
 the session time zone: keys are parsed field by field with
-``try_make_timestamp_ntz`` and formatted with ``date_format`` on zone-less
-timestamps, so a daylight-saving change in the session zone cannot move an
+``try_make_timestamp_ntz`` and formatted from their zone-less
+date fields, so a daylight-saving change in the session zone cannot move an
 hour.  Invalid text gives null, never an error and never a default.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewrank.schemas import DEFAULT_REPORT_PREFIX, DUMP_FILE_TIME_FORMAT, HOUR_KEY_FORMAT
+from viewrank.schemas import DEFAULT_REPORT_PREFIX
 
 
 
@@ -48,9 +48,15 @@ def parse_hour_key(key: Column | str) -> Column:
     return _hour_from_fields(_col(key), _HOUR_KEY_PATTERN)
 
 
+def _formatted(ts: Column, pattern: str) -> Column:
+    # date_format would render a zone-less value through the session zone,
+    # which moves hours that do not exist there; the date fields do not.
+    return F.when(ts.isNotNull(), F.format_string(pattern, F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts)))
+
+
 def format_hour_key(hour: Column | str) -> Column:
     """An hour as its ``yyyy-MM-dd-HH`` key."""
-    return F.date_format(_col(hour), HOUR_KEY_FORMAT)
+    return _formatted(_col(hour), "%04d-%02d-%02d-%02d")
 
 
 def dump_file_hour(file_name: Column | str) -> Column:
@@ -75,13 +81,14 @@ def dump_file_end(file_name: Column | str) -> Column:
 def dump_file_name(hour: Column | str) -> Column:
     """The name of the dump of an hour, taken from the hour plus one hour."""
     end = _col(hour) + interval_hours(1)
-    return F.concat(F.lit("pageviews-"), F.date_format(end, DUMP_FILE_TIME_FORMAT), F.lit(".gz"))
+    return F.concat(F.lit("pageviews-"), _formatted(end, "%04d%02d%02d-%4$02d0000"), F.lit(".gz"))
 
 
 def dump_dir_url(hour: Column | str, root: str) -> Column:
     """``root/yyyy/yyyy-MM`` of the hour plus one hour: the dump's directory."""
     end = _col(hour) + interval_hours(1)
-    return F.concat(F.lit(root.rstrip("/") + "/"), F.date_format(end, "yyyy/yyyy-MM"))
+    month = F.when(end.isNotNull(), F.format_string("%04d/%1$04d-%02d", F.year(end), F.month(end)))
+    return F.concat(F.lit(root.rstrip("/") + "/"), month)
 
 
 def dump_url(hour: Column | str, root: str) -> Column:
