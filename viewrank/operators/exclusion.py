@@ -41,16 +41,17 @@ def sized_for_broadcast(pairs: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) ->
 def exclude_blocked(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
     """Rows of ``views`` that no exclusion pair matches, all columns unchanged."""
     pairs = sized_for_broadcast(distinct_pairs(blocked), limit)
-    return views.join(pairs, on=KEYS, how="left_anti")
+    return views.join(pairs, on=KEYS, how="left_anti").select(*views.columns)
 
 
 def blocked_rows(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
     """Rows of ``views`` that some exclusion pair matches, all columns unchanged."""
     pairs = sized_for_broadcast(distinct_pairs(blocked), limit)
-    return views.join(pairs, on=KEYS, how="left_semi")
+    return views.join(pairs, on=KEYS, how="left_semi").select(*views.columns)
 
 
 def flag_blocked(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
     """``views`` with a boolean ``blocked`` column, so one pass can total both sides."""
     pairs = sized_for_broadcast(distinct_pairs(blocked).withColumn("blocked", F.lit(True)), limit)
-    return views.join(pairs, on=KEYS, how="left").withColumn("blocked", F.coalesce("blocked", F.lit(False)))
+    joined = views.join(pairs, on=KEYS, how="left")
+    return joined.select(*views.columns, F.coalesce("blocked", F.lit(False)).alias("blocked"))
