@@ -53,7 +53,7 @@ def _open_source(url: str):
     filesystem, path = _filesystem(url)
     if filesystem.get_file_info(path).type != fs.FileType.File:
         return None
-    return filesystem.open_input_stream(path)
+    return filesystem.open_input_stream(path, compression=None)
 
 
 def _copy_one(url: str, target_dir: str) -> tuple[str, int | None, str | None]:
