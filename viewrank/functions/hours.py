@@ -21,22 +21,23 @@ def interval_hours(n: int) -> Column:
     return F.expr(f"INTERVAL {int(n)} HOURS")
 
 
-# A key is exactly yyyy-MM-dd-HH in ASCII digits.
-_HOUR_KEY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})$"
+# A key is exactly yyyy-MM-dd-HH in ASCII digits; the 1-based positions of
+# its year, month, day and hour fields.
+_HOUR_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+_HOUR_KEY_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2))
 # A dump is named pageviews-yyyyMMdd-HH0000.gz for the end of its hour.
-_DUMP_NAME_PATTERN = r"^pageviews-([0-9]{4})([0-9]{2})([0-9]{2})-([0-9]{2})0000\.gz$"
+_DUMP_NAME_PATTERN = r"^pageviews-[0-9]{8}-[0-9]{2}0000\.gz$"
+_DUMP_NAME_FIELDS = ((11, 4), (15, 2), (17, 2), (20, 2))
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _hour_from_fields(text: Column, pattern: str) -> Column:
-    fields = [F.regexp_extract(text, pattern, i).cast("int") for i in range(1, 5)]
-    return F.when(
-        text.rlike(pattern),
-        F.try_make_timestamp_ntz(*fields, F.lit(0), F.lit(0)),
-    )
+def _hour_from_fields(text: Column, pattern: str, positions) -> Column:
+    # One regex check of the fixed-width layout, then plain substrings.
+    fields = [F.substring(text, pos, size).cast("int") for pos, size in positions]
+    return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*fields, F.lit(0), F.lit(0)))
 
 
 def parse_hour_key(key: Column | str) -> Column:
@@ -45,7 +46,7 @@ def parse_hour_key(key: Column | str) -> Column:
     Hour 24, February 30, one-digit fields, full-width digits, spaces and any
     trailing text all give null.
     """
-    return _hour_from_fields(_col(key), _HOUR_KEY_PATTERN)
+    return _hour_from_fields(_col(key), _HOUR_KEY_PATTERN, _HOUR_KEY_FIELDS)
 
 
 def _formatted(ts: Column, pattern: str) -> Column:
@@ -65,7 +66,7 @@ def dump_file_hour(file_name: Column | str) -> Column:
     ``pageviews-20260301-000000.gz`` covers 2026-02-28 23:00; the shift rolls
     the day, month and year.  A name that is not a dump name gives null.
     """
-    return _hour_from_fields(_col(file_name), _DUMP_NAME_PATTERN) - interval_hours(1)
+    return _hour_from_fields(_col(file_name), _DUMP_NAME_PATTERN, _DUMP_NAME_FIELDS) - interval_hours(1)
 
 
 def dump_file_key(file_name: Column | str) -> Column:
@@ -75,7 +76,7 @@ def dump_file_key(file_name: Column | str) -> Column:
 
 def dump_file_end(file_name: Column | str) -> Column:
     """The time in a dump file name, which is the end of its hour."""
-    return _hour_from_fields(_col(file_name), _DUMP_NAME_PATTERN)
+    return _hour_from_fields(_col(file_name), _DUMP_NAME_PATTERN, _DUMP_NAME_FIELDS)
 
 
 def dump_file_name(hour: Column | str) -> Column:

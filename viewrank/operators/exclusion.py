@@ -28,30 +28,32 @@ def distinct_pairs(blocked: DataFrame) -> DataFrame:
     return blocked.select(*KEYS).where(F.col("domain_code").isNotNull() & F.col("page_title").isNotNull()).distinct()
 
 
-def sized_for_broadcast(pairs: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
+def sized_for_broadcast(pairs: DataFrame, limit: int = BROADCAST_PAIR_LIMIT, source: DataFrame | None = None) -> DataFrame:
     """Mark ``pairs`` for broadcast when a count proves it holds at most ``limit`` rows.
 
-    The count reads the list once; beyond the limit the plan keeps a shuffle join.
+    ``source`` is a frame with at least as many rows as ``pairs`` (the list
+    before filtering and de-duplication); counting it needs no shuffle and
+    stops after ``limit + 1`` rows.  Beyond the limit the plan keeps a
+    shuffle join.
     """
-    if pairs.limit(limit + 1).count() <= limit:
-        return F.broadcast(pairs)
-    return pairs
+    bound = (source if source is not None else pairs).limit(limit + 1).count()
+    return F.broadcast(pairs) if bound <= limit else pairs
 
 
 def exclude_blocked(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
     """Rows of ``views`` that no exclusion pair matches, all columns unchanged."""
-    pairs = sized_for_broadcast(distinct_pairs(blocked), limit)
+    pairs = sized_for_broadcast(distinct_pairs(blocked), limit, blocked.select(*KEYS))
     return views.join(pairs, on=KEYS, how="left_anti").select(*views.columns)
 
 
 def blocked_rows(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
     """Rows of ``views`` that some exclusion pair matches, all columns unchanged."""
-    pairs = sized_for_broadcast(distinct_pairs(blocked), limit)
+    pairs = sized_for_broadcast(distinct_pairs(blocked), limit, blocked.select(*KEYS))
     return views.join(pairs, on=KEYS, how="left_semi").select(*views.columns)
 
 
 def flag_blocked(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
     """``views`` with a boolean ``blocked`` column, so one pass can total both sides."""
-    pairs = sized_for_broadcast(distinct_pairs(blocked).withColumn("blocked", F.lit(True)), limit)
+    pairs = sized_for_broadcast(distinct_pairs(blocked).withColumn("blocked", F.lit(True)), limit, blocked.select(*KEYS))
     joined = views.join(pairs, on=KEYS, how="left")
     return joined.select(*views.columns, F.coalesce("blocked", F.lit(False)).alias("blocked"))

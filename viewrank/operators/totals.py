@@ -91,7 +91,7 @@ def blocked_pair_hits(views: DataFrame, blocked: DataFrame) -> DataFrame:
     (size-checked) pairs, so only matches are aggregated; every pair then gets
     its totals, 0, null and 0 when it matched nothing.
     """
-    pairs = sized_for_broadcast(distinct_pairs(blocked))
+    pairs = sized_for_broadcast(distinct_pairs(blocked), source=blocked.select(*KEYS))
     hits = (
         views.select("datetime", *KEYS, "count_views")
         .join(pairs, on=KEYS, how="inner")
