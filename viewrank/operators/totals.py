@@ -48,25 +48,32 @@ def stage_totals(
         F.sum(kept_views).cast("bigint").alias("kept_views"),
     )
     kept = flagged.where(~F.col("blocked")).drop("blocked")
-    top = top_pages(kept, n).groupBy(*group_cols).agg(*_row_count_and_views())
-    first = first_two.select(
-        *group_cols,
-        F.expr(
-            "stack(2, 'scan', scan_row_count, scan_views, 'kept', kept_row_count, kept_views) "
-            "as (stage, row_count, views)"
-        ),
-    )
-    if group_cols:
-        # Every group has scan rows, so the scan totals carry the full list of
-        # groups; a group whose top stage is empty gets 0 rows and null views.
-        groups = first_two.select(*group_cols)
-        top = groups.join(top, on=[groups[c].eqNullSafe(top[c]) for c in group_cols], how="left").select(
-            *[groups[c] for c in group_cols],
-            F.coalesce(top["row_count"], F.lit(0)).alias("row_count"),
-            top["views"],
+    top = top_pages(kept, n).groupBy(*group_cols).agg(*_row_count_and_views("top_"))
+    if not group_cols:
+        # Two global aggregates, one row each even when empty: stack the first
+        # and append the top stage.
+        first = first_two.select(
+            F.expr(
+                "stack(2, 'scan', scan_row_count, scan_views, 'kept', kept_row_count, kept_views) "
+                "as (stage, row_count, views)"
+            )
+        )
+        return first.unionByName(
+            top.select(F.lit("top").alias("stage"), F.col("top_row_count").alias("row_count"), F.col("top_views").alias("views"))
         )
-    # Without groups the top totals are one global aggregate row, present even when empty.
-    return first.unionByName(top.withColumn("stage", F.lit("top")))
+    # Every group has scan rows, so the scan totals carry the full list of
+    # groups; a group whose top stage is empty gets 0 rows and null views.
+    both = first_two.join(top, on=[first_two[c].eqNullSafe(top[c]) for c in group_cols], how="left").select(
+        *[first_two[c] for c in group_cols],
+        *[first_two[f"{s}_{m}"] for s in ("scan", "kept") for m in ("row_count", "views")],
+        F.coalesce(top["top_row_count"], F.lit(0)).alias("top_row_count"),
+        top["top_views"],
+    )
+    stacked = F.expr(
+        "stack(3, 'scan', scan_row_count, scan_views, 'kept', kept_row_count, kept_views, "
+        "'top', top_row_count, top_views) as (stage, row_count, views)"
+    )
+    return both.select(*group_cols, stacked)
 
 
 def domain_hour_profile(views: DataFrame) -> DataFrame:
