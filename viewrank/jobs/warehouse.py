@@ -418,6 +418,37 @@ def stale_report_hours(spark: SparkSession, folder: str) -> DataFrame:
     return store.stale_report_hours(listing, files)
 
 
+REPORT_CHANGES_SQL = f"""WITH {_SQL_VIEWS}, {_SQL_KEPT},
+fresh AS (SELECT datetime, domain_code, page_title, count_views
+          FROM (SELECT *, {_SQL_RANK} AS rank FROM kept) WHERE rank <= 25),
+hours AS (SELECT DISTINCT datetime FROM prior_reports INTERSECT SELECT DISTINCT datetime FROM views),
+old AS (SELECT datetime, domain_code, page_title, count_views FROM prior_reports
+        WHERE datetime IN (SELECT datetime FROM hours)),
+new AS (SELECT * FROM fresh WHERE datetime IN (SELECT datetime FROM hours))
+SELECT *, 'added' AS change FROM (SELECT * FROM new EXCEPT ALL SELECT * FROM old)
+UNION ALL
+SELECT *, 'dropped' AS change FROM (SELECT * FROM old EXCEPT ALL SELECT * FROM new)"""
+
+
+def report_changes(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Report lines a fresh ranking would add to or drop from each written hour.
+
+    For every hour that has both a written report and page_views rows, the
+    written lines and the freshly ranked ones are compared as multisets; each
+    difference is one row with ``change`` 'added' or 'dropped'.  Hours with no
+    row here would not change on a refresh.
+    """
+    views = _views(spark, folder)
+    old = read_table(spark, folder, PRIOR_REPORTS).select("datetime", "domain_code", "page_title", "count_views")
+    hours = old.select("datetime").distinct().join(views.select("datetime").distinct(), on="datetime", how="inner")
+    old = old.join(hours, on="datetime", how="left_semi")
+    kept = exclude_blocked(views, _blocked(spark, folder)).join(hours, on="datetime", how="left_semi")
+    new = top_pages(kept, n)
+    added = new.exceptAll(old).withColumn("change", F.lit("added"))
+    dropped = old.exceptAll(new).withColumn("change", F.lit("dropped"))
+    return added.unionByName(dropped)
+
+
 def table_oracles() -> dict[str, str]:
     """DuckDB SQL for each job of this module, keyed by job name."""
     return {
@@ -446,4 +477,5 @@ def table_oracles() -> dict[str, str]:
         "request_hour_manifest": REQUEST_HOUR_MANIFEST_SQL,
         "dump_arrival_lag": DUMP_ARRIVAL_LAG_SQL,
         "stale_report_hours": STALE_REPORT_HOURS_SQL,
+        "report_changes": REPORT_CHANGES_SQL,
     }
