@@ -49,15 +49,21 @@ def parse_hour_key(key: Column | str) -> Column:
     return _hour_from_fields(_col(key), _HOUR_KEY_PATTERN, _HOUR_KEY_FIELDS)
 
 
-def _formatted(ts: Column, pattern: str) -> Column:
+def _two(part: Column) -> Column:
+    return F.lpad(part.cast("string"), 2, "0")
+
+
+def _fields(ts: Column) -> tuple[Column, Column, Column, Column]:
     # date_format would render a zone-less value through the session zone,
     # which moves hours that do not exist there; the date fields do not.
-    return F.when(ts.isNotNull(), F.format_string(pattern, F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts)))
+    return F.lpad(F.year(ts).cast("string"), 4, "0"), _two(F.month(ts)), _two(F.dayofmonth(ts)), _two(F.hour(ts))
 
 
 def format_hour_key(hour: Column | str) -> Column:
     """An hour as its ``yyyy-MM-dd-HH`` key."""
-    return _formatted(_col(hour), "%04d-%02d-%02d-%02d")
+    year, month, day, hour_of_day = _fields(_col(hour))
+    dash = F.lit("-")
+    return F.concat(year, dash, month, dash, day, dash, hour_of_day)
 
 
 def dump_file_hour(file_name: Column | str) -> Column:
@@ -82,14 +88,15 @@ def dump_file_end(file_name: Column | str) -> Column:
 def dump_file_name(hour: Column | str) -> Column:
     """The name of the dump of an hour, taken from the hour plus one hour."""
     end = _col(hour) + interval_hours(1)
-    return F.concat(F.lit("pageviews-"), _formatted(end, "%04d%02d%02d-%4$02d0000"), F.lit(".gz"))
+    year, month, day, hour_of_day = _fields(end)
+    return F.concat(F.lit("pageviews-"), year, month, day, F.lit("-"), hour_of_day, F.lit("0000.gz"))
 
 
 def dump_dir_url(hour: Column | str, root: str) -> Column:
     """``root/yyyy/yyyy-MM`` of the hour plus one hour: the dump's directory."""
     end = _col(hour) + interval_hours(1)
-    month = F.when(end.isNotNull(), F.format_string("%04d/%1$04d-%02d", F.year(end), F.month(end)))
-    return F.concat(F.lit(root.rstrip("/") + "/"), month)
+    year, month, _, _ = _fields(end)
+    return F.concat(F.lit(root.rstrip("/") + "/"), year, F.lit("/"), year, F.lit("-"), month)
 
 
 def dump_url(hour: Column | str, root: str) -> Column:

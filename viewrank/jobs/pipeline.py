@@ -89,6 +89,21 @@ def rank_views(views: DataFrame, blocked: DataFrame, n: int = DEFAULT_TOP_N) ->
     return top_pages(exclude_blocked(views, blocked), n)
 
 
+def views_in_range(views: DataFrame, start_key: str, end_key: str) -> DataFrame:
+    """Rows of ``views`` (with ``file_name``) whose hour lies in ``[start_key, end_key)``, with ``datetime``.
+
+    Dump names sort in time order, so the range is first a ``file_name`` range
+    that Parquet can push down and use to skip row groups; the exact test on
+    the derived hour then runs only on what is left.
+    """
+
+    def name(key: str) -> str:
+        return f"pageviews-{parse_key(key) + dt.timedelta(hours=1):%Y%m%d-%H}0000.gz"
+
+    near = views.where((F.col("file_name") >= name(start_key)) & (F.col("file_name") < name(end_key)))
+    return with_hour(near).where((F.col("datetime") >= start_key) & (F.col("datetime") < end_key))
+
+
 @dataclass
 class BackfillResult:
     """What a backfill did: the hours it wrote and the hours it could not read."""
@@ -277,10 +292,7 @@ def refresh_hours(
     Hours without any view rows keep their earlier report; every other hour
     directory under ``base`` is left byte for byte.
     """
-    parse_key(start_key)
-    parse_key(end_key)
-    tagged = with_hour(views).where((F.col("datetime") >= start_key) & (F.col("datetime") < end_key))
-    write_hour_partitioned(rank_views(tagged, blocked, n), base)
+    write_hour_partitioned(rank_views(views_in_range(views, start_key, end_key), blocked, n), base)
 
 
 def rerun_hours(
