@@ -174,3 +174,18 @@ def test_reading_a_range_opens_only_its_hours(spark, workdir):
     scan = next(line for line in plan.splitlines() if "FileScan csv" in line)
     filters = scan[scan.index("PartitionFilters") :]
     assert "2020-06-01-02" in filters and "2020-06-01-04" in filters
+
+
+def test_hour_range_filter_reaches_the_parquet_scan(spark, workdir):
+    from viewrank.jobs.pipeline import views_in_range
+
+    path = os.path.join(workdir, "views.parquet")
+    spark.createDataFrame(
+        [("pageviews-20200601-090000.gz", "en", "A", 1), ("pageviews-20200601-120000.gz", "en", "B", 2)],
+        "file_name STRING, domain_code STRING, page_title STRING, count_views BIGINT",
+    ).write.parquet(path)
+    df = views_in_range(spark.read.parquet(path), "2020-06-01-08", "2020-06-01-10")
+    assert [(r.datetime, r.page_title) for r in df.collect()] == [("2020-06-01-08", "A")]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters") :]
+    assert "GreaterThanOrEqual(file_name,pageviews-20200601-090000.gz)" in pushed and "LessThan(file_" in pushed

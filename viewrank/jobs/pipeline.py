@@ -182,7 +182,7 @@ def hourly_top_pages(
     target = f"{base.rstrip('/')}/datetime={hour_key}"
     views = read_delimited(spark, dump_path).withColumn("datetime", F.lit(hour_key))
     report = rank_views(views, blocked, n).repartition(1).sortWithinPartitions(*report_order())
-    write_delimited(report.select("domain_code", "page_title", "count_views"), target, max_files=1)
+    write_delimited(report.select("domain_code", "page_title", "count_views"), target, max_files=1, keep_order=True)
     return target
 
 
@@ -249,9 +249,12 @@ def backfill_requests(
     paths = [path for _, path, exists in work if exists]
     if paths:
         reports = rank_dump_hours(spark, paths, blocked, n).persist()
-        targets = pending.where(F.col("datetime").isin(sorted(present))).select("bucket_name", "datetime")
+        targets: dict[str, list[str]] = {}
+        # One row per bucket and pending hour: the work list, collected once.
+        for r in pending.where(F.col("datetime").isin(sorted(present))).select("bucket_name", "datetime").collect():
+            targets.setdefault(r.bucket_name, []).append(r.datetime)
         for bucket in buckets:
-            keys = sorted(r.datetime for r in targets.where(F.col("bucket_name") == bucket).collect())
+            keys = sorted(targets.get(bucket, []))
             if not keys:
                 continue
             write_hour_partitioned(reports.where(F.col("datetime").isin(keys)), base_template.format(bucket=bucket))

@@ -25,13 +25,18 @@ def write_delimited(
     max_files: int = 1,
     options: dict[str, str] | None = None,
     mode: str = "errorifexists",
+    keep_order: bool = False,
 ) -> None:
     """Write ``df`` as delimited text in at most ``max_files`` files.
 
-    The default mode refuses a path that already exists.  ``coalesce`` merges
-    partitions without a shuffle, so rows keep their order within partitions.
+    The default mode refuses a path that already exists.  Rows are spread
+    over ``max_files`` writer tasks by a shuffle, so the stages before the
+    write keep all their parallelism.  With ``keep_order`` the partitions are
+    merged without a shuffle instead (``coalesce``), which keeps each
+    partition's row order, for input that is already small and sorted.
     """
-    df.coalesce(max_files).write.mode(mode).options(**write_options(options)).csv(path)
+    out = df.coalesce(max_files) if keep_order else df.repartition(max_files)
+    out.write.mode(mode).options(**write_options(options)).csv(path)
 
 
 def write_hour_partitioned(
