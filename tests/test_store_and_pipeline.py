@@ -7,7 +7,6 @@ import gzip
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import multiset
 from viewrank.jobs import pipeline
@@ -260,3 +259,13 @@ def test_streams_resume_and_take_each_line_once(spark, workdir):
         [("2020-06-01-01", 1, "en", "A", 2), ("2020-06-01-01", 2, "en", "A", 2), ("2020-06-01-02", 1, "de", "B", 1),
          ("2020-06-01-00", 1, "fr", "C", 5)]
     )
+
+
+def test_an_hour_with_every_row_excluded_stays_pending(spark, workdir):
+    dumps = os.path.join(workdir, "dumps")
+    base = os.path.join(workdir, "reports")
+    _dump(dumps, "2020-06-01-00", ["en Blocked 5 0", "en Blocked 7 0"])
+    _dump(dumps, "2020-06-01-01", ["en Kept 5 0"])
+    pipeline.backfill_top_pages(spark, "2020-06-01-00", "2020-06-01-02", base, dumps, _blocked(spark))
+    assert sorted(os.listdir(base)) == ["datetime=2020-06-01-01"]
+    assert sorted(r.datetime for r in written_hours(spark, base).collect()) == ["2020-06-01-01"]

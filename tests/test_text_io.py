@@ -7,7 +7,6 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests.conftest import multiset
 from viewrank.sinks.text import write_delimited, write_hour_partitioned

@@ -39,8 +39,6 @@ from viewrank.sources.tables import (
     read_table,
 )
 
-# Root of the public hourly page-view dumps.
-PUBLIC_DUMP_ROOT = "https://dumps.wikimedia.org/other/pageviews"
 # Root the planning reports use for dump locations.
 PLANNING_DUMP_ROOT = "https://dumps.example.org/pageviews"
 

@@ -15,9 +15,6 @@ from viewrank.operators.exclusion import KEYS, blocked_rows, distinct_pairs, fla
 from viewrank.operators.ranking import top_pages
 from viewrank.schemas import DEFAULT_TOP_N
 
-STAGES = ["scan", "kept", "top"]
-
-
 def _row_count_and_views(prefix: str = "") -> list:
     return [
         F.count(F.lit(1)).alias(f"{prefix}row_count"),

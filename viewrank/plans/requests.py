@@ -24,7 +24,7 @@ from viewrank.functions.hours import (
     parse_hour_key,
     report_dir,
 )
-from viewrank.schemas import DEFAULT_REPORT_PREFIX
+from viewrank.schemas import DEFAULT_REPORT_PREFIX, PUBLIC_DUMP_ROOT
 
 
 def resolve_windows(requests: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def expand_hours(windows: DataFrame) -> DataFrame:
     )
 
 
-def with_sources(hours: DataFrame, root: str) -> DataFrame:
+def with_sources(hours: DataFrame, root: str = PUBLIC_DUMP_ROOT) -> DataFrame:
     """Add where each hour's dump lives: ``dir_url``, ``file_name`` and ``url``."""
     return hours.select(
         "*",

@@ -43,9 +43,8 @@ DUMP_READ_OPTIONS = {"sep": " ", "header": "false", "mode": "PERMISSIVE"}
 # Options the reports are written with: one space between fields, gzip.
 REPORT_WRITE_OPTIONS = {"sep": " ", "header": "false", "compression": "gzip"}
 
-# Hour keys in directory names and requests, and the dump file name pattern.
-HOUR_KEY_FORMAT = "yyyy-MM-dd-HH"
-DUMP_FILE_TIME_FORMAT = "yyyyMMdd-HH0000"
+# Root of the public hourly page-view dumps: <root>/yyyy/yyyy-MM/pageviews-yyyyMMdd-HH0000.gz.
+PUBLIC_DUMP_ROOT = "https://dumps.wikimedia.org/other/pageviews"
 
 # Number of pages kept per site and hour.
 DEFAULT_TOP_N = 25
