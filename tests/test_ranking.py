@@ -162,3 +162,19 @@ def test_rank_order_is_views_then_title(spark):
     df = _views(spark, [("h", "en", "b", 5), ("h", "en", "a", 5), ("h", "en", None, 9), ("h", "en", "c", None)])
     got = [r.page_title for r in df.orderBy(*rank_order()).collect()]
     assert got == [None, "a", "b", "c"]
+
+
+def test_exclusion_beyond_the_broadcast_limit_uses_a_shuffle_join(spark):
+    rows = _skewed_rows(13)
+    views = _views(spark, rows)
+    blocked = spark.createDataFrame(
+        [("en", f"P{i}") for i in range(0, 300, 7)] + [("de", None), ("en", "Copy")],
+        "domain_code STRING, page_title STRING",
+    )
+    small = exclude_blocked(views, blocked)
+    large = exclude_blocked(views, blocked, limit=0)
+    plan = large._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
+    pairs = {("en", f"P{i}") for i in range(0, 300, 7)} | {("en", "Copy")}
+    expected = [r for r in rows if (r[1], r[2]) not in pairs]
+    assert multiset(large.collect()) == multiset(small.collect()) == multiset(expected)
