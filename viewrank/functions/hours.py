@@ -49,21 +49,17 @@ def parse_hour_key(key: Column | str) -> Column:
     return _hour_from_fields(_col(key), _HOUR_KEY_PATTERN, _HOUR_KEY_FIELDS)
 
 
-def _two(part: Column) -> Column:
-    return F.lpad(part.cast("string"), 2, "0")
-
-
-def _fields(ts: Column) -> tuple[Column, Column, Column, Column]:
-    # date_format would render a zone-less value through the session zone,
-    # which moves hours that do not exist there; the date fields do not.
-    return F.lpad(F.year(ts).cast("string"), 4, "0"), _two(F.month(ts)), _two(F.dayofmonth(ts)), _two(F.hour(ts))
+def _text(ts: Column) -> Column:
+    # A zone-less timestamp cast to text is "yyyy-MM-dd HH:mm:ss" whatever the
+    # session zone; date_format would render it through the session zone,
+    # which moves hours that do not exist there.
+    return ts.cast("string")
 
 
 def format_hour_key(hour: Column | str) -> Column:
     """An hour as its ``yyyy-MM-dd-HH`` key."""
-    year, month, day, hour_of_day = _fields(_col(hour))
-    dash = F.lit("-")
-    return F.concat(year, dash, month, dash, day, dash, hour_of_day)
+    text = _text(_col(hour))
+    return F.concat(F.substring(text, 1, 10), F.lit("-"), F.substring(text, 12, 2))
 
 
 def dump_file_hour(file_name: Column | str) -> Column:
@@ -76,8 +72,22 @@ def dump_file_hour(file_name: Column | str) -> Column:
 
 
 def dump_file_key(file_name: Column | str) -> Column:
-    """The ``yyyy-MM-dd-HH`` key of the hour a dump file covers."""
-    return format_hour_key(dump_file_hour(file_name))
+    """The ``yyyy-MM-dd-HH`` key of the hour a dump file covers.
+
+    Evaluated for every view row, so it avoids timestamp formatting: for end
+    hours 01 to 23 the key is the name's own digits with the hour less one;
+    only an end hour of 00 goes back one calendar day.
+    """
+    name = _col(file_name)
+    end = dump_file_end(name)
+    end_hour = F.substring(name, 20, 2).cast("int")
+    dash = F.lit("-")
+    same_day = F.concat(
+        F.substring(name, 11, 4), dash, F.substring(name, 15, 2), dash, F.substring(name, 17, 2), dash,
+        F.lpad((end_hour - F.lit(1)).cast("string"), 2, "0"),
+    )
+    day_before = F.concat(F.date_sub(end.cast("date"), 1).cast("string"), F.lit("-23"))
+    return F.when(end.isNotNull(), F.when(end_hour > 0, same_day).otherwise(day_before))
 
 
 def dump_file_end(file_name: Column | str) -> Column:
@@ -87,16 +97,15 @@ def dump_file_end(file_name: Column | str) -> Column:
 
 def dump_file_name(hour: Column | str) -> Column:
     """The name of the dump of an hour, taken from the hour plus one hour."""
-    end = _col(hour) + interval_hours(1)
-    year, month, day, hour_of_day = _fields(end)
-    return F.concat(F.lit("pageviews-"), year, month, day, F.lit("-"), hour_of_day, F.lit("0000.gz"))
+    text = _text(_col(hour) + interval_hours(1))
+    stamp = F.translate(F.substring(text, 1, 10), "-", "")
+    return F.concat(F.lit("pageviews-"), stamp, F.lit("-"), F.substring(text, 12, 2), F.lit("0000.gz"))
 
 
 def dump_dir_url(hour: Column | str, root: str) -> Column:
     """``root/yyyy/yyyy-MM`` of the hour plus one hour: the dump's directory."""
-    end = _col(hour) + interval_hours(1)
-    year, month, _, _ = _fields(end)
-    return F.concat(F.lit(root.rstrip("/") + "/"), year, F.lit("/"), year, F.lit("-"), month)
+    text = _text(_col(hour) + interval_hours(1))
+    return F.concat(F.lit(root.rstrip("/") + "/"), F.substring(text, 1, 4), F.lit("/"), F.substring(text, 1, 7))
 
 
 def dump_url(hour: Column | str, root: str) -> Column:
