@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -253,12 +254,17 @@ def backfill_requests(
         # One row per bucket and pending hour: the work list, collected once.
         for r in pending.where(F.col("datetime").isin(sorted(present))).select("bucket_name", "datetime").collect():
             targets.setdefault(r.bucket_name, []).append(r.datetime)
-        for bucket in buckets:
-            keys = sorted(targets.get(bucket, []))
-            if not keys:
-                continue
-            write_hour_partitioned(reports.where(F.col("datetime").isin(keys)), base_template.format(bucket=bucket))
-            written[bucket] = keys
+        written = {bucket: sorted(keys) for bucket, keys in targets.items() if keys}
+
+        def write_bucket(bucket: str) -> None:
+            rows = reports.where(F.col("datetime").isin(written[bucket]))
+            write_hour_partitioned(rows, base_template.format(bucket=bucket))
+
+        # Buckets are separate storage roots, so each gets its own write; the
+        # writes are independent Spark jobs and run side by side.
+        with ThreadPoolExecutor(max_workers=max(1, min(len(written), 8))) as pool:
+            for done_write in [pool.submit(write_bucket, bucket) for bucket in sorted(written)]:
+                done_write.result()
         reports.unpersist()
     return RequestsResult(written, rejected, missing)
 
