@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.operators.exclusion import exclude_blocked
-from viewrank.operators.ranking import rank_in_group, sort_positions, top_n, top_pages, with_hour
+from viewrank.operators.ranking import number_rows, sort_positions, top_n, top_pages, with_hour
 from viewrank.operators.totals import (
     blocked_pair_hits,
     domain_hour_profile,
@@ -28,7 +28,7 @@ from viewrank.operators.totals import (
 )
 from viewrank.plans import requests as rq
 from viewrank.plans import store
-from viewrank.schemas import DEFAULT_TOP_N
+from viewrank.schemas import DEFAULT_TOP_N, rank_order
 from viewrank.sources.tables import (
     BLOCKED_PAGES,
     DUMP_LINES,
@@ -120,9 +120,15 @@ SELECT datetime, domain_code, page_title, count_views, CAST({_SQL_RANK} AS INTEG
 
 
 def rank_in_domain(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page_views row with its rank (INT) in its hour and site; no exclusion."""
+    """Every page_views row with its rank (INT) in its hour and site; no exclusion.
+
+    Every row keeps its rank, so nothing can be cut before the shuffle; the
+    ranks are counted over a range-partitioned sort, which spreads a site that
+    holds most of an hour's rows over many tasks.
+    """
     views = _views(spark, folder).select("datetime", "domain_code", "page_title", "count_views")
-    return rank_in_group(views)
+    numbered = number_rows(views, ["datetime", "domain_code"], rank_order(), "rank")
+    return numbered.withColumn("rank", F.col("rank").cast("int"))
 
 
 FILTER_RANK_SQL = f"""WITH {_SQL_VIEWS},

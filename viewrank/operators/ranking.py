@@ -22,6 +22,8 @@ partitions before it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,21 +99,13 @@ def top_n(
     return ranked if keep_rank else project_report(ranked, rank_col)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written to the session's checkpoint folder and read back.
-
-    The folder is the cluster's shared ``spark.checkpoint.dir``; reading from
-    it makes partition ids and row positions stable for the two passes of
-    :func:`number_rows` and survives the loss of any executor.
-    """
-    spark = df.sparkSession
+def _shared_folder(spark) -> str:
+    """A new folder below the session's checkpoint folder, which every executor can reach."""
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+    return f"{base.rstrip('/')}/viewrank-{uuid.uuid4().hex}"
 
 
 def number_rows(
@@ -125,15 +119,27 @@ def number_rows(
 
     Rows equal in every ordering key take adjacent positions in some order.
     A null group value is a group of its own.
+
+    The rows are range-partitioned and sorted, and each row's partition and
+    position within it are recorded; that is written once as a Parquet table
+    in the checkpoint folder, so the count of earlier rows per partition and
+    group and the final numbering both read the same stored positions, even
+    after an executor is lost.
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_order = [F.col(c).asc_nulls_first() for c in group_cols]
-    ordered = df.repartitionByRange(parts, *group_order, *order).sortWithinPartitions(*group_order, *order)
-    stored = _checkpointed(ordered)
-    tagged = stored.withColumn("__part", F.spark_partition_id()).withColumn("__pos", F.monotonically_increasing_id())
+    tagged = (
+        df.repartitionByRange(parts, *group_order, *order)
+        .sortWithinPartitions(*group_order, *order)
+        .withColumn("__part", F.spark_partition_id())
+        .withColumn("__pos", F.monotonically_increasing_id())
+    )
+    folder = _shared_folder(spark)
+    tagged.write.parquet(folder)
+    stored = spark.read.parquet(folder)
     # One row per (partition, group): how many rows it holds and where they start.
-    spans = tagged.groupBy("__part", *group_cols).agg(
+    spans = stored.groupBy("__part", *group_cols).agg(
         F.count(F.lit(1)).alias("__rows"), F.min("__pos").alias("__first")
     )
     before = Window.partitionBy(*group_cols).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,7 +154,7 @@ def number_rows(
     cond = [F.col("__part") == F.col("__span_part")] + [
         F.col(c).eqNullSafe(F.col(f"__span_{i}")) for i, c in enumerate(group_cols)
     ]
-    joined = tagged.join(F.broadcast(spans), on=cond, how="inner")
+    joined = stored.join(F.broadcast(spans), on=cond, how="inner")
     position = F.col("__offset") + (F.col("__pos") - F.col("__first")) + F.lit(1)
     return joined.select(*df.columns, position.cast("bigint").alias(name))
 
