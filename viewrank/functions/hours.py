@@ -74,20 +74,21 @@ def dump_file_hour(file_name: Column | str) -> Column:
 def dump_file_key(file_name: Column | str) -> Column:
     """The ``yyyy-MM-dd-HH`` key of the hour a dump file covers.
 
-    Evaluated for every view row, so it avoids timestamp formatting: for end
-    hours 01 to 23 the key is the name's own digits with the hour less one;
-    only an end hour of 00 goes back one calendar day.
+    Evaluated for every view row, so it stays small and avoids timestamp
+    formatting: for end hours 01 to 23 the key is the name's own digits with
+    the hour less one; only an end hour of 00 goes back one calendar day.
     """
     name = _col(file_name)
-    end = dump_file_end(name)
+    day = F.try_to_date(F.substring(name, 11, 8), "yyyyMMdd")
     end_hour = F.substring(name, 20, 2).cast("int")
     dash = F.lit("-")
     same_day = F.concat(
         F.substring(name, 11, 4), dash, F.substring(name, 15, 2), dash, F.substring(name, 17, 2), dash,
         F.lpad((end_hour - F.lit(1)).cast("string"), 2, "0"),
     )
-    day_before = F.concat(F.date_sub(end.cast("date"), 1).cast("string"), F.lit("-23"))
-    return F.when(end.isNotNull(), F.when(end_hour > 0, same_day).otherwise(day_before))
+    day_before = F.concat(F.date_sub(day, 1).cast("string"), F.lit("-23"))
+    valid = name.rlike(_DUMP_NAME_PATTERN) & day.isNotNull() & (end_hour < 24)
+    return F.when(valid, F.when(end_hour > 0, same_day).otherwise(day_before))
 
 
 def dump_file_end(file_name: Column | str) -> Column:
