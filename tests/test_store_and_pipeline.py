@@ -269,3 +269,25 @@ def test_an_hour_with_every_row_excluded_stays_pending(spark, workdir):
     pipeline.backfill_top_pages(spark, "2020-06-01-00", "2020-06-01-02", base, dumps, _blocked(spark))
     assert sorted(os.listdir(base)) == ["datetime=2020-06-01-01"]
     assert sorted(r.datetime for r in written_hours(spark, base).collect()) == ["2020-06-01-01"]
+
+
+def test_pending_hours_skip_the_written_hour(spark):
+    from viewrank.plans.requests import expand_hours, resolve_windows, with_output_paths
+
+    requests = spark.createDataFrame(
+        [(1, "b", "2020-06-01-23", "2020-06-02-01", T0)],
+        "request_id BIGINT, bucket_name STRING, start_key STRING, end_key STRING, requested_at TIMESTAMP_NTZ",
+    )
+    listing = spark.createDataFrame(
+        [("s3a://b/rankings/pageviews/datetime=2020-06-02-00/part-00000-a.csv.gz", 10, T0)], LISTING_DDL
+    )
+    hours = expand_hours(resolve_windows(requests))
+    pending = with_output_paths(store.pending_hours(hours, store.completed_hours(listing)))
+    assert [(r.datetime, r.output_path) for r in pending.collect()] == [
+        ("2020-06-01-23", "s3a://b/rankings/pageviews/datetime=2020-06-01-23")
+    ]
+    available = spark.createDataFrame([("pageviews-20200602-000000.gz",)], "file_name STRING")
+    states = {r.datetime: r.status for r in store.with_status(hours, store.completed_hours(listing), available).collect()}
+    assert states == {"2020-06-01-23": "pending", "2020-06-02-00": "done"}
+    missing = store.missing_dump_hours(hours, available).collect()
+    assert [(r.datetime, r.file_name) for r in missing] == [("2020-06-02-00", "pageviews-20200602-010000.gz")]
