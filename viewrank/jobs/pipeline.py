@@ -245,7 +245,11 @@ def backfill_requests(
     work = _locate_dumps(pending_hours, dump_root, layout)
     present = {key for key, _, exists in work if exists}
     missing_keys = [key for key, _, exists in work if not exists]
-    missing = hours.where(F.col("datetime").isin(missing_keys)).select("request_id", "bucket_name", "datetime")
+    missing = (
+        hours.join(pending.select("bucket_name", "datetime"), on=["bucket_name", "datetime"], how="left_semi")
+        .where(F.col("datetime").isin(missing_keys))
+        .select("request_id", "bucket_name", "datetime")
+    )
     written: dict[str, list[str]] = {}
     paths = [path for _, path, exists in work if exists]
     if paths:

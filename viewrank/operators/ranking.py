@@ -51,7 +51,12 @@ def rank_in_group(
     order: list[Column] | None = None,
     rank_col: str = "rank",
 ) -> DataFrame:
-    """Number every row of each group from 1 without gaps, as ``INT``."""
+    """Number every row of each group from 1 without gaps, as ``INT``.
+
+    A group's rows meet in one task, so this is for bounded groups (such as
+    the candidates :func:`top_n` keeps); :func:`number_rows` numbers groups of
+    any size.
+    """
     w = _window(group_cols, order or rank_order())
     return df.withColumn(rank_col, F.row_number().over(w))
 
@@ -167,10 +172,9 @@ def top_pages(
 ) -> DataFrame:
     """Report rows per hour and site: ``group_cols`` plus title and views, top ``n``."""
     cols = [*group_cols, "page_title", "count_views"]
-    ranked = top_n(views.select(*cols), n, group_cols, keep_rank=keep_rank)
-    return ranked
+    return top_n(views.select(*cols), n, group_cols, keep_rank=keep_rank)
 
 
-def sort_positions(views: DataFrame, group_cols: list[str] = ["datetime"], name: str = "line_no") -> DataFrame:
+def sort_positions(views: DataFrame, group_cols: tuple[str, ...] = ("datetime",), name: str = "line_no") -> DataFrame:
     """Each row's line number in its hour's report order (site, then rank order)."""
-    return number_rows(views, group_cols, report_order(), name)
+    return number_rows(views, list(group_cols), report_order(), name)
