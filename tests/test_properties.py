@@ -31,7 +31,7 @@ def test_top_n_is_the_brute_force_top_n(spark, rows, n, parts):
 @given(rows=st.lists(ROW, min_size=1, max_size=60), parts=st.integers(1, 4))
 def test_number_rows_counts_each_hour_from_one(spark, rows, parts):
     df = spark.createDataFrame(rows, VIEWS_DDL)
-    numbered = number_rows(df, ["datetime"], report_order(), num_partitions=parts).collect()
+    numbered = number_rows(df, ["datetime"], report_order(), num_partitions=parts, window_limit=0).collect()
     by_hour: dict = {}
     for r in numbered:
         by_hour.setdefault(r.datetime, []).append(r)

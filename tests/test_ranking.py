@@ -142,7 +142,7 @@ def test_rank_in_group_numbers_every_row(spark):
 def test_number_rows_spreads_groups_and_counts_exactly(spark):
     rows = _skewed_rows(11)
     df = _views(spark, rows)
-    numbered = number_rows(df, ["datetime"], report_order(), "line_no", num_partitions=5).collect()
+    numbered = number_rows(df, ["datetime"], report_order(), "line_no", num_partitions=5, window_limit=10).collect()
     by_hour = {}
     for r in numbered:
         by_hour.setdefault(r.datetime, []).append(r)
@@ -178,3 +178,11 @@ def test_exclusion_beyond_the_broadcast_limit_uses_a_shuffle_join(spark):
     pairs = {("en", f"P{i}") for i in range(0, 300, 7)} | {("en", "Copy")}
     expected = [r for r in rows if (r[1], r[2]) not in pairs]
     assert multiset(large.collect()) == multiset(small.collect()) == multiset(expected)
+
+
+def test_number_rows_by_window_and_by_range_agree(spark):
+    rows = _skewed_rows(17)
+    df = _views(spark, rows)
+    by_window = number_rows(df, ["datetime", "domain_code"], rank_order(), "rank").collect()
+    by_range = number_rows(df, ["datetime", "domain_code"], rank_order(), "rank", num_partitions=6, window_limit=0)
+    assert multiset(by_window) == multiset(by_range.collect())

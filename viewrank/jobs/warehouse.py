@@ -122,9 +122,9 @@ SELECT datetime, domain_code, page_title, count_views, CAST({_SQL_RANK} AS INTEG
 def rank_in_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Every page_views row with its rank (INT) in its hour and site; no exclusion.
 
-    Every row keeps its rank, so nothing can be cut before the shuffle; the
-    ranks are counted over a range-partitioned sort, which spreads a site that
-    holds most of an hour's rows over many tasks.
+    Every row keeps its rank, so nothing can be cut before the shuffle; a site
+    too large for one task is numbered over a range-partitioned sort, which
+    spreads it over many tasks.
     """
     views = _views(spark, folder).select("datetime", "domain_code", "page_title", "count_views")
     numbered = number_rows(views, ["datetime", "domain_code"], rank_order(), "rank")

@@ -15,9 +15,10 @@ candidates meet in the final ranking.  The result is exact in both cases,
 because a group's top ``n`` always lies within the union of its buckets'.
 
 ``number_rows`` gives each row its position within a group under a total
-order without sending a group to one task: a range-partitioned sort spreads a
-hot group over many partitions, and each partition adds the row counts of the
-partitions before it.
+order.  Groups proven small by a count are numbered with a window; when a
+group is larger, a range-partitioned sort spreads it over many partitions and
+each partition adds the row counts of the partitions before it, so no group
+has to fit in one task.
 """
 
 from __future__ import annotations
@@ -113,25 +114,36 @@ def _shared_folder(spark) -> str:
     return f"{base.rstrip('/')}/viewrank-{uuid.uuid4().hex}"
 
 
+# Largest group, in rows, that one task may number with a window.
+WINDOW_GROUP_LIMIT = 5_000_000
+
+
 def number_rows(
     df: DataFrame,
     group_cols: list[str],
     order: list[Column],
     name: str = "line_no",
     num_partitions: int | None = None,
+    window_limit: int = WINDOW_GROUP_LIMIT,
 ) -> DataFrame:
     """Add ``name`` (BIGINT, 1-based): each row's position in its group under ``order``.
 
     Rows equal in every ordering key take adjacent positions in some order.
     A null group value is a group of its own.
 
-    The rows are range-partitioned and sorted, and each row's partition and
+    A first, map-side combined count finds the largest group.  When no group
+    exceeds ``window_limit`` rows, a window numbers each group in one task.
+    Otherwise the rows are range-partitioned and sorted, and each row's partition and
     position within it are recorded; that is written once as a Parquet table
     in the checkpoint folder, so the count of earlier rows per partition and
     group and the final numbering both read the same stored positions, even
     after an executor is lost.
     """
     spark = df.sparkSession
+    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_limit:
+        numbered = F.row_number().over(_window(group_cols, order)).cast("bigint")
+        return df.select(*df.columns, numbered.alias(name))
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_order = [F.col(c).asc_nulls_first() for c in group_cols]
     tagged = (
