@@ -36,7 +36,7 @@ def _col(c: Column | str) -> Column:
 
 def _hour_from_fields(text: Column, pattern: str, positions) -> Column:
     # One regex check of the fixed-width layout, then plain substrings.
-    fields = [F.substring(text, pos, size).cast("int") for pos, size in positions]
+    fields = [F.substring(text, pos, size).try_cast("int") for pos, size in positions]
     return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(*fields, F.lit(0), F.lit(0)))
 
 
@@ -80,7 +80,7 @@ def dump_file_key(file_name: Column | str) -> Column:
     """
     name = _col(file_name)
     day = F.try_to_date(F.substring(name, 11, 8), "yyyyMMdd")
-    end_hour = F.substring(name, 20, 2).cast("int")
+    end_hour = F.substring(name, 20, 2).try_cast("int")
     dash = F.lit("-")
     same_day = F.concat(
         F.substring(name, 11, 4), dash, F.substring(name, 15, 2), dash, F.substring(name, 17, 2), dash,
