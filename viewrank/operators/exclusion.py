@@ -40,10 +40,23 @@ def sized_for_broadcast(pairs: DataFrame, limit: int = BROADCAST_PAIR_LIMIT, sou
     return F.broadcast(pairs) if bound <= limit else pairs
 
 
+def blocked_pairs(blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
+    """The distinct pairs of ``blocked``, marked for broadcast when a count proves them small.
+
+    Prepare them once and pass them to :func:`exclude_pairs` when the same
+    list excludes rows many times, as in every micro-batch of a stream.
+    """
+    return sized_for_broadcast(distinct_pairs(blocked), limit, blocked.select(*KEYS))
+
+
+def exclude_pairs(views: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Rows of ``views`` that no pair of ``pairs`` (from :func:`blocked_pairs`) matches."""
+    return views.join(pairs, on=KEYS, how="left_anti").select(*views.columns)
+
+
 def exclude_blocked(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
     """Rows of ``views`` that no exclusion pair matches, all columns unchanged."""
-    pairs = sized_for_broadcast(distinct_pairs(blocked), limit, blocked.select(*KEYS))
-    return views.join(pairs, on=KEYS, how="left_anti").select(*views.columns)
+    return exclude_pairs(views, blocked_pairs(blocked, limit))
 
 
 def blocked_rows(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:

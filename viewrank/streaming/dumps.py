@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.hours import dump_file_key
-from viewrank.jobs.pipeline import rank_views
+from viewrank.operators.exclusion import blocked_pairs, exclude_pairs
+from viewrank.operators.ranking import top_pages
 from viewrank.schemas import DEFAULT_TOP_N, PAGE_VIEW_SCHEMA
 from viewrank.sinks.text import write_hour_partitioned
 from viewrank.sources.text import dump_options
@@ -97,11 +98,14 @@ def rank_arriving_dumps(
 ) -> None:
     """Write the report of every newly arrived dump's hour under ``base/datetime=KEY``."""
 
+    # The exclusion list is the same for every batch: size it once.
+    pairs = blocked_pairs(blocked)
+
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
             if not rows.isEmpty():
-                write_hour_partitioned(rank_views(rows, blocked, n), base)
+                write_hour_partitioned(top_pages(exclude_pairs(rows, pairs), n), base)
         finally:
             rows.unpersist()
 
