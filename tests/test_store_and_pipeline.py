@@ -291,3 +291,29 @@ def test_pending_hours_skip_the_written_hour(spark):
     assert states == {"2020-06-01-23": "pending", "2020-06-02-00": "done"}
     missing = store.missing_dump_hours(hours, available).collect()
     assert [(r.datetime, r.file_name) for r in missing] == [("2020-06-02-00", "pageviews-20200602-010000.gz")]
+
+
+def test_written_hours_ignore_hidden_files_and_odd_directories(spark, workdir):
+    base = os.path.join(workdir, "reports")
+    layout = {
+        "datetime=2020-06-01-00/part-00000-a.csv.gz": b"x",
+        "datetime=2020-06-01-01/_SUCCESS": b"",
+        "datetime=2020-06-01-02/.part-00000-a.csv.gz.crc": b"x",
+        "datetime=2020-06-01-03/_temporary/0/part-00000": b"x",
+        "datetime=latest/part-00000-a.csv.gz": b"x",
+        "datetime=2020-06-01-24/part-00000-a.csv.gz": b"x",
+        "_SUCCESS": b"",
+    }
+    for rel, data in layout.items():
+        path = os.path.join(base, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as out:
+            out.write(data)
+    os.makedirs(os.path.join(base, "datetime=2020-06-01-04"))
+    assert [r.datetime for r in written_hours(spark, base).collect()] == ["2020-06-01-00"]
+    with gzip.open(os.path.join(base, "datetime=2020-06-01-00", "part-00000-a.csv.gz"), "wb") as out:
+        out.write(b"en A 1\n")
+    with gzip.open(os.path.join(base, "datetime=latest", "part-00000-a.csv.gz"), "wb") as out:
+        out.write(b"en L 9\n")
+    rows = read_reports(spark, base, "2020-06-01-00", "2020-06-02-00").collect()
+    assert [tuple(r) for r in rows] == [("2020-06-01-00", "en", "A", 1)]

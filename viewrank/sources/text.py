@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from viewrank.functions.hours import dump_file_key
+from viewrank.functions.hours import dump_file_key, parse_hour_key
 from viewrank.schemas import (
     BLOCKED_PAGE_SCHEMA,
     DUMP_READ_OPTIONS,
@@ -149,14 +149,17 @@ def read_reports(
 ) -> DataFrame:
     """Rows of an hour-partitioned report dataset, ``datetime`` taken from the directories.
 
-    Only the directories of hours in ``[start_key, end_key)`` are opened: the
-    bounds become partition filters, which Spark applies before reading.
+    Only the directories of valid hours in ``[start_key, end_key)`` are
+    opened: the bounds and the key check become partition filters, which Spark
+    applies before reading.
     """
     df = spark.read.schema(PARTITIONED_REPORT_SCHEMA).options(**dump_options(options)).option("basePath", base).csv(base)
     if start_key is not None:
         df = df.where(F.col("datetime") >= F.lit(start_key))
     if end_key is not None:
         df = df.where(F.col("datetime") < F.lit(end_key))
+    # Directories such as datetime=latest or datetime=2020-06-01-24 are not hours.
+    df = df.where(parse_hour_key("datetime").isNotNull())
     return df.select("datetime", "domain_code", "page_title", "count_views")
 
 
