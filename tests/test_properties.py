@@ -45,3 +45,25 @@ def test_number_rows_counts_each_hour_from_one(spark, rows, parts):
         ]
         assert keys == sorted(keys)
     assert multiset((r.datetime, r.domain_code, r.page_title, r.count_views) for r in numbered) == multiset(rows)
+
+
+def test_hour_functions_agree_with_calendar_arithmetic(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(5)
+    hours = [dt.datetime(1971, 1, 1) + dt.timedelta(hours=rnd.randrange(0, 24 * 365 * 128)) for _ in range(2000)]
+    # Month, year and leap-day boundaries on both sides of the shift.
+    hours += [dt.datetime(y, m, d, 23) for y, m, d in [(2024, 2, 28), (2024, 2, 29), (2025, 2, 28), (2025, 12, 31), (2000, 2, 29)]]
+    rows = [(h.strftime("%Y-%m-%d-%H"), f"pageviews-{h + dt.timedelta(hours=1):%Y%m%d-%H}0000.gz") for h in hours]
+    from viewrank.functions.hours import dump_file_key, dump_file_name, format_hour_key, parse_hour_key
+
+    df = spark.createDataFrame(rows, "key STRING, name STRING").repartition(4)
+    got = df.select(
+        "key",
+        "name",
+        dump_file_key("name").alias("key_from_name"),
+        dump_file_name(parse_hour_key("key")).alias("name_from_key"),
+        format_hour_key(parse_hour_key("key")).alias("key_round_trip"),
+    ).collect()
+    assert all(r.key_from_name == r.key and r.name_from_key == r.name and r.key_round_trip == r.key for r in got)
