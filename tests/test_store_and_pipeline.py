@@ -21,6 +21,7 @@ T0 = dt.datetime(2020, 6, 1, 12, 0)
 
 
 def test_listing_rules(spark):
+    # A made-up store listing with every kind of object a store can hold.
     base = "s3a://b/rankings/pageviews"
     listing = spark.createDataFrame(
         [
@@ -101,6 +102,7 @@ def _file_state(base):
 
 
 def test_backfill_skips_written_hours_and_reruns_are_no_ops(spark, workdir):
+    # Made-up dumps and a made-up store left half-written by a stopped run.
     dumps = os.path.join(workdir, "dumps")
     base = os.path.join(workdir, "store", "reports")
     for h in range(4):
@@ -294,6 +296,8 @@ def test_pending_hours_skip_the_written_hour(spark):
 
 
 def test_written_hours_ignore_hidden_files_and_odd_directories(spark, workdir):
+    # Made-up store: the one-byte files are deliberately not valid gzip, so
+    # reading any of them would fail the test.
     base = os.path.join(workdir, "reports")
     layout = {
         "datetime=2020-06-01-00/part-00000-a.csv.gz": b"x",
