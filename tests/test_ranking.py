@@ -9,7 +9,7 @@ import pytest
 from tests.conftest import multiset
 from viewrank.jobs.pipeline import rank_views
 from viewrank.operators.exclusion import blocked_rows, exclude_blocked
-from viewrank.operators.ranking import number_rows, rank_in_group, top_n, top_pages
+from viewrank.operators.ranking import number_rows, order_report, rank_in_group, top_n, top_pages
 from viewrank.schemas import rank_order, report_order
 
 VIEWS_DDL = "datetime STRING, domain_code STRING, page_title STRING, count_views BIGINT"
@@ -186,3 +186,9 @@ def test_number_rows_by_window_and_by_range_agree(spark):
     by_window = number_rows(df, ["datetime", "domain_code"], rank_order(), "rank").collect()
     by_range = number_rows(df, ["datetime", "domain_code"], rank_order(), "rank", num_partitions=6, window_limit=0)
     assert multiset(by_window) == multiset(by_range.collect())
+
+
+def test_order_report_sorts_like_the_report_file(spark):
+    rows = [("h2", "en", "B", 5), ("h1", "en", "A", 5), ("h1", None, "Z", 1), ("h1", "en", "C", None), ("h1", "de", "D", 9)]
+    got = [tuple(r) for r in order_report(_views(spark, rows).repartition(3)).collect()]
+    assert got == [("h1", None, "Z", 1), ("h1", "de", "D", 9), ("h1", "en", "A", 5), ("h1", "en", "C", None), ("h2", "en", "B", 5)]

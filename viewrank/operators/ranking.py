@@ -187,6 +187,17 @@ def top_pages(
     return top_n(views.select(*cols), n, group_cols, keep_rank=keep_rank)
 
 
+def order_report(rows: DataFrame, hour_col: str | None = "datetime") -> DataFrame:
+    """Report rows in file order: by hour, then site ascending (null first), views
+    descending and title ascending (nulls last).
+
+    A global sort: Spark range-partitions it, so no hour or site has to fit in
+    one task.  Pass ``hour_col=None`` for rows of a single hour without the column.
+    """
+    keys = ([F.col(hour_col).asc_nulls_first()] if hour_col else []) + report_order()
+    return rows.orderBy(*keys)
+
+
 def sort_positions(views: DataFrame, group_cols: tuple[str, ...] = ("datetime",), name: str = "line_no") -> DataFrame:
     """Each row's line number in its hour's report order (site, then rank order)."""
     return number_rows(views, list(group_cols), report_order(), name)
