@@ -71,7 +71,7 @@ def test_exclusion_broadcasts_a_small_list(spark):
 
 
 def _brute_top(rows, n):
-    """Reference top-n per (datetime, domain): views desc nulls last, title asc nulls last."""
+    """Brute-force top-n per (datetime, domain): views desc nulls last, title asc nulls last."""
     groups = {}
     for r in rows:
         groups.setdefault((r[0], r[1]), []).append(r)

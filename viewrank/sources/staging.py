@@ -1,7 +1,7 @@
 """Copying remote dump files into storage every worker can read.
 
-The copy runs on the executors, spread over tasks by URL, instead of one
-download on the driver followed by a copy to every node.  Each task streams a
+The copy runs on the executors, spread over tasks by URL, so no single
+machine downloads every file and each file is copied once.  Each task streams a
 source into a hidden temporary name next to its target and renames it when the
 copy is complete, so a target is either whole or absent, also when a task is
 retried.  Sources can be ``http(s)://`` URLs or anything ``pyarrow.fs`` opens
