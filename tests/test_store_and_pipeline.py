@@ -321,3 +321,24 @@ def test_written_hours_ignore_hidden_files_and_odd_directories(spark, workdir):
         out.write(b"en L 9\n")
     rows = read_reports(spark, base, "2020-06-01-00", "2020-06-02-00").collect()
     assert [tuple(r) for r in rows] == [("2020-06-01-00", "en", "A", 1)]
+
+
+
+def test_backfill_from_source_stages_then_ranks(spark, workdir):
+    source = os.path.join(workdir, "published")
+    base = os.path.join(workdir, "reports")
+    staging = os.path.join(workdir, "staging")
+    for h in range(3):
+        _dump(source, f"2020-06-01-{h:02d}", [f"en P{h} {h + 1} 0", "en Blocked 9 0"])
+    result = pipeline.backfill_from_source(
+        spark, "2020-06-01-00", "2020-06-01-03", base, f"file://{source}", staging, _blocked(spark)
+    )
+    assert result.written == ["2020-06-01-00", "2020-06-01-01", "2020-06-01-02"]
+    assert sorted(os.listdir(staging)) == [f"pageviews-20200601-0{h}0000.gz" for h in (1, 2, 3)]
+    lines = read_report_lines(spark, base).collect()
+    assert multiset(lines) == multiset([(f"2020-06-01-0{h}", 1, "en", f"P{h}", h + 1) for h in range(3)])
+    with pytest.raises(pipeline.MissingDumpsError) as err:
+        pipeline.backfill_from_source(
+            spark, "2020-06-01-02", "2020-06-01-05", base, f"file://{source}", staging, _blocked(spark)
+        )
+    assert err.value.hours == ["2020-06-01-03", "2020-06-01-04"]

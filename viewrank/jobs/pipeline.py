@@ -34,7 +34,7 @@ from viewrank.plans import store
 from viewrank.schemas import DEFAULT_TOP_N, report_order
 from viewrank.sinks.text import write_delimited, write_hour_partitioned
 from viewrank.sources.listing import written_hours
-from viewrank.sources.staging import probe_files
+from viewrank.sources.staging import probe_files, stage_files
 from viewrank.sources.text import read_delimited, read_hourly_dumps
 
 _KEY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}$")
@@ -166,6 +166,42 @@ def backfill_top_pages(
     return BackfillResult(sorted(key for key, _, exists in work if exists), missing)
 
 
+def backfill_from_source(
+    spark: SparkSession,
+    start_key: str,
+    end_key: str,
+    base: str,
+    source_root: str,
+    staging_dir: str,
+    blocked: DataFrame,
+    n: int = DEFAULT_TOP_N,
+) -> BackfillResult:
+    """Backfill straight from where the dumps are published.
+
+    Lists the hours of ``[start_key, end_key)`` without a report under
+    ``base``, copies each of their dumps from ``source_root`` (laid out as
+    ``<root>/yyyy/yyyy-MM/``) into ``staging_dir`` on the executors, fails
+    naming every hour whose dump does not exist, and otherwise ranks all staged
+    copies in one scan and writes their reports.
+    """
+    hours = range_hours(spark, start_key, end_key)
+    pending = store.pending_hours(
+        hours.withColumn("bucket_name", F.lit("")),
+        written_hours(spark, base).withColumn("bucket_name", F.lit("")),
+    )
+    manifest = pending.select("datetime", dump_url("hour", source_root).alias("url"))
+    # One status row per pending hour: the work list, not data.
+    staged = stage_files(manifest, staging_dir).collect()
+    missing = sorted(r.datetime for r in staged if r.status != "copied")
+    if missing:
+        raise MissingDumpsError(missing)
+    paths = [r.path for r in staged]
+    if not paths:
+        return BackfillResult([], [])
+    write_hour_partitioned(rank_dump_hours(spark, paths, blocked, n), base)
+    return BackfillResult(sorted(r.datetime for r in staged), [])
+
+
 def hourly_top_pages(
     spark: SparkSession,
     hour_key: str,
