@@ -188,3 +188,12 @@ def test_hour_range_filter_reaches_the_parquet_scan(spark, workdir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     pushed = plan[plan.index("PushedFilters") :]
     assert "GreaterThanOrEqual(file_name,pageviews-20200601-090000.gz)" in pushed and "LessThan(file_" in pushed
+
+
+def test_reader_takes_another_separator_and_a_header(spark, workdir):
+    path = os.path.join(workdir, "tabbed.txt")
+    _write_dump(path, ["domain_code\tpage_title\tcount_views", "en\tA b\t3", "de\tC\tx"], compress=False)
+    rows = read_delimited(spark, path, options={"sep": "\t", "header": "true"}).collect()
+    assert multiset(rows) == multiset([("en", "A b", 3), ("de", "C", None)])
+    dropped = read_delimited(spark, path, options={"sep": "\t", "header": "true", "mode": "DROPMALFORMED"}).collect()
+    assert [tuple(r) for r in dropped] == [("en", "A b", 3)]
