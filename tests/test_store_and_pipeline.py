@@ -342,3 +342,11 @@ def test_backfill_from_source_stages_then_ranks(spark, workdir):
             spark, "2020-06-01-02", "2020-06-01-05", base, f"file://{source}", staging, _blocked(spark)
         )
     assert err.value.hours == ["2020-06-01-03", "2020-06-01-04"]
+
+
+def test_all_pending_hours_are_read_in_one_scan(spark, workdir):
+    paths = [_dump(workdir, f"2020-06-01-{h:02d}", [f"en P{h} 1 0"], dated=False) for h in range(4)]
+    plan = pipeline.rank_dump_hours(spark, paths, _blocked(spark))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan csv" in line]
+    assert len(scans) == 1
+    assert "WindowGroupLimit" in plan and "BroadcastHashJoin" in plan
