@@ -67,3 +67,32 @@ def test_hour_functions_agree_with_calendar_arithmetic(spark):
         format_hour_key(parse_hour_key("key")).alias("key_round_trip"),
     ).collect()
     assert all(r.key_from_name == r.key and r.name_from_key == r.name and r.key_round_trip == r.key for r in got)
+
+
+BLOCK = st.tuples(st.sampled_from(["en", "en.m", "de"]), st.one_of(st.none(), st.sampled_from(["A", "a", "B", "Café"])))
+
+
+@SETTINGS
+@given(rows=st.lists(ROW, min_size=0, max_size=50), blocked=st.lists(BLOCK, min_size=0, max_size=8))
+def test_exclusion_splits_the_views_exactly(spark, rows, blocked):
+    from viewrank.operators.exclusion import blocked_rows, exclude_blocked
+
+    views = spark.createDataFrame(rows, VIEWS_DDL)
+    pairs = spark.createDataFrame(blocked, "domain_code STRING, page_title STRING")
+    kept = multiset(exclude_blocked(views, pairs).collect())
+    removed = multiset(blocked_rows(views, pairs).collect())
+    assert kept + removed == multiset(rows)
+    blocked_set = {b for b in blocked if b[1] is not None}
+    assert all((r[1], r[2]) not in blocked_set for r in kept.elements())
+
+
+def test_stage_totals_never_grow(spark, tables_root):
+    import os
+
+    from viewrank.jobs import warehouse
+
+    folder = os.path.join(tables_root, "sf0.001")
+    totals = {}
+    for r in warehouse.hourly_control_totals(spark, folder).collect():
+        totals.setdefault(r.datetime, {})[r.stage] = r.row_count
+    assert totals and all(t["scan"] >= t["kept"] >= t["top"] for t in totals.values())
