@@ -96,3 +96,13 @@ def test_stage_totals_never_grow(spark, tables_root):
     for r in warehouse.hourly_control_totals(spark, folder).collect():
         totals.setdefault(r.datetime, {})[r.stage] = r.row_count
     assert totals and all(t["scan"] >= t["kept"] >= t["top"] for t in totals.values())
+
+
+@SETTINGS
+@given(rows=st.lists(ROW, min_size=1, max_size=50), n=st.integers(1, 5), more=st.integers(1, 5))
+def test_raising_n_never_removes_a_row(spark, rows, n, more):
+    df = spark.createDataFrame(rows, VIEWS_DDL)
+    small = multiset(top_pages(df, n).collect())
+    large = multiset(top_pages(df, n + more).collect())
+    assert not (small - large)
+    assert multiset(top_pages(df, len(rows)).collect()) == multiset(rows)
