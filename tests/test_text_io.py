@@ -197,3 +197,15 @@ def test_reader_takes_another_separator_and_a_header(spark, workdir):
     assert multiset(rows) == multiset([("en", "A b", 3), ("de", "C", None)])
     dropped = read_delimited(spark, path, options={"sep": "\t", "header": "true", "mode": "DROPMALFORMED"}).collect()
     assert [tuple(r) for r in dropped] == [("en", "A b", 3)]
+
+
+def test_written_text_reads_back_as_the_same_rows(spark, workdir):
+    # Made-up rows with quotes, separators, commas, backslashes and non-Latin text.
+    rows = [
+        ("en", "Plain", 1), ("en", 'Say "hi"', 2), ("fr", "a,b", 3), ("ja", "東京_駅", 4), ("de", "x\\y", 5),
+        (None, "NoSite", 6), ("en", None, 7), ("en", "NoCount", None), ("en", "Neg", -8), ("en", "Two words", 9),
+    ]
+    df = spark.createDataFrame(rows, "domain_code STRING, page_title STRING, count_views BIGINT")
+    target = os.path.join(workdir, "out")
+    write_delimited(df, target, max_files=3)
+    assert multiset(read_delimited(spark, target).collect()) == multiset(rows)
