@@ -350,3 +350,17 @@ def test_all_pending_hours_are_read_in_one_scan(spark, workdir):
     scans = [line for line in plan.splitlines() if "FileScan csv" in line]
     assert len(scans) == 1
     assert "WindowGroupLimit" in plan and "BroadcastHashJoin" in plan
+
+
+def test_staging_twice_leaves_whole_files_only(spark, workdir):
+    source = os.path.join(workdir, "src")
+    paths = [_dump(source, f"2020-06-01-{h:02d}", [f"en P{h} 1 0"] * 50) for h in range(3)]
+    manifest = spark.createDataFrame(
+        [(f"file://{p}", f"2020-06-01-{h:02d}") for h, p in enumerate(paths)], "url STRING, datetime STRING"
+    )
+    target = os.path.join(workdir, "staged")
+    first = sorted(tuple(r) for r in stage_files(manifest, target, parallelism=2).collect())
+    second = sorted(tuple(r) for r in stage_files(manifest, target, parallelism=3).collect())
+    assert first == second
+    assert sorted(os.listdir(target)) == sorted(os.path.basename(p) for p in paths)
+    assert all(os.path.getsize(os.path.join(target, os.path.basename(p))) == os.path.getsize(p) for p in paths)
