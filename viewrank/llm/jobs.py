@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.llm import bpe, fertility, mixing, planes, secrets
+from viewrank.llm import bpe, fertility, language, mixing, planes, secrets, simhash
 from viewrank.llm.storage import shared_folder
 from viewrank.llm.vocabularies import PieceVocabulary, SpacelessBpe
 from viewrank.sources.tables import read_table
@@ -76,3 +76,19 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_listed(known).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("found")).alias("spans"),
     )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language as told by its text; every third part of the labels is held out."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text", "lang")
+    held_out = language.fold(F.col("doc_id"), 3) == 1
+    model = language.fit(docs.where(~held_out), "doc_id", "text", "lang")
+    found = language.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint and the smallest id among its near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, folder, DOCUMENTS))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")

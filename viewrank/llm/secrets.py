@@ -56,16 +56,16 @@ def random_looking(value: str) -> tuple[int, int] | None:
     classes = {"digit": 0, "lower": 0, "upper": 0}
     order, first, last = 0.0, None, 0  # the sum of n log n over the window's characters, in windows
     for i, entering in enumerate(value):
-        n = counts[entering] = counts.get(entering, 0) + 1
-        order += _SHARE[n] - _SHARE[n - 1]
-        if kind := _CLASS.get(entering):
-            classes[kind] += 1
         if i >= WINDOW:
             leaving = value[i - WINDOW]
             n = counts[leaving] = counts[leaving] - 1
             order += _SHARE[n] - _SHARE[n + 1]
             if kind := _CLASS.get(leaving):
                 classes[kind] -= 1
+        n = counts[entering] = counts.get(entering, 0) + 1
+        order += _SHARE[n] - _SHARE[n - 1]
+        if kind := _CLASS.get(entering):
+            classes[kind] += 1
         if i >= WINDOW - 1:
             least = THRESHOLDS.get(frozenset(k for k, n in classes.items() if n), 9.0)
             if log2(WINDOW) - order >= least:
