@@ -35,7 +35,7 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_WORDS, CACHED_LENGTH = 500_000, 64  # bound on a worker's memory of encoded words
+CACHED_WORDS, CACHED_LENGTH = 300_000, 64  # bound on a worker's memory of encoded words
 
 
 def byte_of_character() -> dict[str, int]:
@@ -225,8 +225,13 @@ class MergeAutomaton:
         return np.frombuffer(self.encode_bytes(text), np.int32).tolist()
 
     def decode(self, ids) -> str:
-        """The text that the ids' labels spell; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.labels.__getitem__, ids)).decode("utf-8", "replace")
+        """The text that the ids' labels spell."""
+        return spell(self.labels, ids)
+
+
+def spell(labels: list[bytes], ids) -> str:
+    """The labels of ``ids`` as text; bytes that are no UTF-8 become U+FFFD."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
 def encode_documents(docs: DataFrame, automaton: MergeAutomaton, id_col="doc_id", text_col="text") -> DataFrame:
@@ -246,11 +251,10 @@ def encode_documents(docs: DataFrame, automaton: MergeAutomaton, id_col="doc_id"
 
 def decode_documents(encoded: DataFrame, automaton: MergeAutomaton, id_col="doc_id") -> DataFrame:
     """``id_col, ids, decoded``: the text that each row's ids spell."""
-    shared = encoded.sparkSession.sparkContext.broadcast(automaton)
+    labels = encoded.sparkSession.sparkContext.broadcast(automaton.labels)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        coder = shared.value
-        texts = [coder.decode(row.values.to_numpy().tolist()) for row in batch.column(1)]
+        texts = [spell(labels.value, row.values.to_numpy().tolist()) for row in batch.column(1)]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[id_col, "ids", "decoded"])
 
     kind = encoded.schema[id_col].dataType.simpleString()

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.llm import bpe, fertility, language, mixing, planes, secrets, simhash
+from viewrank.llm import bpe, fertility, katz, language, mixing, planes, secrets, simhash
 from viewrank.llm.storage import shared_folder
 from viewrank.llm.vocabularies import PieceVocabulary, SpacelessBpe
 from viewrank.sources.tables import read_table
@@ -92,3 +92,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, DOCUMENTS))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log-probability under a word-pair model and a baseline; every tenth is held out."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    return katz.score_documents(docs, language.fold(F.col("doc_id"), 10) == 0)

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+SLICE_ROWS = 1000  # rows a Python step works on at once, which bounds its memory
+
 
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under the session's checkpoint folder.
@@ -36,11 +38,11 @@ def stored(df: DataFrame, codec: str = "zstd") -> DataFrame:
 def map_batches(
     df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
-    """Apply ``step`` to each Arrow batch of ``df``; it returns a batch with ``schema``'s columns."""
+    """Apply ``step`` to slices of ``df``'s Arrow batches; it returns a batch with ``schema``'s columns."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield step(batch)
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                yield step(batch.slice(start, SLICE_ROWS))
 
     return df.mapInArrow(run, schema)
