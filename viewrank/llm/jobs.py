@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.llm import bpe, fertility, katz, language, mixing, planes, secrets, simhash
+from viewrank.llm import bpe, fertility, katz, language, mixing, neighbours, planes, repeats, secrets, simhash
 from viewrank.llm.storage import shared_folder
 from viewrank.llm.vocabularies import PieceVocabulary, SpacelessBpe
 from viewrank.sources.tables import read_table
@@ -98,3 +98,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its log-probability under a word-pair model and a baseline; every tenth is held out."""
     docs = read_table(spark, folder, DOCUMENTS)
     return katz.score_documents(docs, language.fold(F.col("doc_id"), 10) == 0)
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it stood earlier in the corpus, and a digest of the rest."""
+    return repeats.without_repeats(read_table(spark, folder, DOCUMENTS), digest=True)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest other vectors, by cosine, of every fiftieth vector."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0)
