@@ -16,7 +16,7 @@ def test_stages(spark, documents):
     docs = documents.drop("_id").selectExpr("*", "length(text) as n_chars")
     # a made-up credential
     secret = docs.where("doc_id = 600").selectExpr(
-        "700L as doc_id", "concat(reverse(text), ' token = abcdefghijkl0123') as text", "lang", "source", "n_chars"
+        "700L as doc_id", "concat(substring(text, 60000), ' token = abcdefghijkl0123') as text", "lang", "source", "n_chars"
     )
     docs = docs.union(secret)
     columns, seen = docs.columns, []
