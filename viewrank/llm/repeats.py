@@ -45,8 +45,9 @@ from viewrank.llm.storage import stored
 
 LENGTH, GRAM = 100, 32
 SEGMENT = 1 << 19  # string starts looked at together
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 2 << 20
 CROWDED = 500  # different texts around one anchor that are compared in one place
+FINER = 16  # buckets for comparing texts per bucket for filing runs, since each run holds many strings
 UNIQUE, COPY, COMPARE, SPLIT = 0, 1, 2, 3
 
 _draw = np.random.default_rng(100)
@@ -363,7 +364,7 @@ def without_repeats(docs: DataFrame, id_col="doc_id", text_col="text", digest: b
     n_bytes = chunks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets = buckets_for(2 * n_bytes // (LENGTH - GRAM))
     verdicts = stored(file_runs(chunks, buckets))
-    parts = stored(settle(chunks, verdicts, buckets, digest))
+    parts = stored(settle(chunks, verdicts, buckets * FINER, digest))
     done = parts.where("bucket is null and open is null").select(*RESULT.names)
     open_docs = parts.where("open is not null").select("chunk", "doc_id", "offset", "open", "gone")
     sent = parts.where("bucket is not null").select("bucket", "chunk", "keys", "turns", "sizes", "starts", "ranks", "text")
