@@ -63,10 +63,11 @@ def test_null_keys_are_never_excluded(spark):
     assert multiset(blocked_rows(views, blocked).collect()) == multiset([(h, "en", "A", 3)])
 
 
-def test_exclusion_broadcasts_a_small_list(spark):
+def test_exclusion_broadcasts_a_small_list(spark, workdir):
     views = _views(spark, [("h", "en", "A", 1)])
-    blocked = spark.createDataFrame([("en", "A")], "domain_code STRING, page_title STRING")
-    plan = exclude_blocked(views, blocked)._jdf.queryExecution().executedPlan().toString()
+    path = f"{workdir}/blocked.parquet"
+    spark.createDataFrame([("en", "A")], "domain_code STRING, page_title STRING").write.parquet(path)
+    plan = exclude_blocked(views, spark.read.parquet(path))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
 
 
@@ -142,7 +143,7 @@ def test_rank_in_group_numbers_every_row(spark):
 def test_number_rows_spreads_groups_and_counts_exactly(spark):
     rows = _skewed_rows(11)
     df = _views(spark, rows)
-    numbered = number_rows(df, ["datetime"], report_order(), "line_no", num_partitions=5, window_limit=10).collect()
+    numbered = number_rows(df, ["datetime"], report_order(), "line_no", num_partitions=5).collect()
     by_hour = {}
     for r in numbered:
         by_hour.setdefault(r.datetime, []).append(r)
@@ -164,27 +165,33 @@ def test_rank_order_is_views_then_title(spark):
     assert got == [None, "a", "b", "c"]
 
 
-def test_exclusion_beyond_the_broadcast_limit_uses_a_shuffle_join(spark):
+def test_exclusion_is_the_same_by_broadcast_and_by_shuffle(spark):
     rows = _skewed_rows(13)
     views = _views(spark, rows)
     blocked = spark.createDataFrame(
         [("en", f"P{i}") for i in range(0, 300, 7)] + [("de", None), ("en", "Copy")],
         "domain_code STRING, page_title STRING",
     )
-    small = exclude_blocked(views, blocked)
-    large = exclude_blocked(views, blocked, limit=0)
-    plan = large._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in plan
+    small = exclude_blocked(views, blocked).collect()
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = exclude_blocked(views, blocked)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        large = large.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     pairs = {("en", f"P{i}") for i in range(0, 300, 7)} | {("en", "Copy")}
     expected = [r for r in rows if (r[1], r[2]) not in pairs]
-    assert multiset(large.collect()) == multiset(small.collect()) == multiset(expected)
+    assert multiset(large) == multiset(small) == multiset(expected)
 
 
-def test_number_rows_by_window_and_by_range_agree(spark):
+def test_number_rows_agrees_with_a_window(spark):
     rows = _skewed_rows(17)
     df = _views(spark, rows)
-    by_window = number_rows(df, ["datetime", "domain_code"], rank_order(), "rank").collect()
-    by_range = number_rows(df, ["datetime", "domain_code"], rank_order(), "rank", num_partitions=6, window_limit=0)
+    by_window = rank_in_group(df, ["datetime", "domain_code"], rank_order(), "rank").collect()
+    by_range = number_rows(df, ["datetime", "domain_code"], rank_order(), "rank", num_partitions=6)
     assert multiset(by_window) == multiset(by_range.collect())
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import gzip
+import io
 import os
 
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from tests.conftest import multiset
 from viewrank.jobs import pipeline
 from viewrank.plans import store
-from viewrank.sources.listing import list_files, written_hours
+from viewrank.sources.listing import report_files, written_hours
 from viewrank.sources.staging import stage_files
 from viewrank.sources.text import read_hourly_dumps, read_report_lines, read_reports
 from viewrank.streaming import dumps as streams
@@ -219,7 +220,7 @@ def test_refresh_replaces_only_hours_with_new_rows(spark, workdir):
 
 
 def test_missing_store_lists_as_empty(spark, workdir):
-    assert list_files(spark, os.path.join(workdir, "nothing-here")).count() == 0
+    assert report_files(spark, os.path.join(workdir, "nothing-here")).count() == 0
     assert written_hours(spark, os.path.join(workdir, "nothing-here")).count() == 0
 
 
@@ -263,14 +264,57 @@ def test_streams_resume_and_take_each_line_once(spark, workdir):
     )
 
 
-def test_an_hour_with_every_row_excluded_stays_pending(spark, workdir):
+def test_an_hour_with_every_row_excluded_gets_an_empty_report(spark, workdir):
     dumps = os.path.join(workdir, "dumps")
     base = os.path.join(workdir, "reports")
     _dump(dumps, "2020-06-01-00", ["en Blocked 5 0", "en Blocked 7 0"])
     _dump(dumps, "2020-06-01-01", ["en Kept 5 0"])
-    pipeline.backfill_top_pages(spark, "2020-06-01-00", "2020-06-01-02", base, dumps, _blocked(spark))
-    assert sorted(os.listdir(base)) == ["datetime=2020-06-01-01"]
-    assert sorted(r.datetime for r in written_hours(spark, base).collect()) == ["2020-06-01-01"]
+    leftover = os.path.join(base, "datetime=2020-06-01-00", "_temporary")
+    os.makedirs(leftover)
+    run = lambda: pipeline.backfill_top_pages(spark, "2020-06-01-00", "2020-06-01-02", base, dumps, _blocked(spark)).written
+    assert run() == ["2020-06-01-00", "2020-06-01-01"] and not os.path.exists(leftover)
+    assert sorted(r.datetime for r in written_hours(spark, base).collect()) == ["2020-06-01-00", "2020-06-01-01"]
+    assert [r.page_title for r in read_report_lines(spark, base).collect()] == ["Kept"]
+    assert run() == []
+
+
+def test_a_row_of_nulls_is_a_line_like_any_other(spark, workdir):
+    from viewrank.sinks.text import write_hour_partitioned
+
+    rows = [("2020-06-01-00", None, None, None), ("2020-06-01-00", "en", "A", 3)]
+    write_hour_partitioned(spark.createDataFrame(rows, "datetime STRING, domain_code STRING, page_title STRING, count_views BIGINT"), workdir)
+    assert multiset(read_reports(spark, workdir).collect()) == multiset(rows)
+    assert multiset(read_report_lines(spark, workdir).collect()) == multiset([("2020-06-01-00", i, *r[1:]) for i, r in enumerate(rows, 1)])
+
+
+def test_only_direct_files_of_any_length_finish_an_hour(spark, workdir):
+    # Made-up store: an empty report, and an archive that is no report.
+    for path in ("datetime=2020-06-01-00/part-0.gz", "archive/datetime=2020-06-01-01/part-0.gz"):
+        os.makedirs(os.path.dirname(os.path.join(workdir, path)))
+        open(os.path.join(workdir, path), "wb").close()
+    assert [r.datetime for r in written_hours(spark, workdir).collect()] == ["2020-06-01-00"]
+
+
+def test_a_dump_older_than_a_week_is_still_streamed(spark, workdir):
+    landing, table, progress = (os.path.join(workdir, d) for d in ("landing", "table", "progress"))
+    for hour, age in (("2020-06-01-02", 0), ("2020-06-01-03", 0), ("2020-06-01-00", 10)):
+        path = _dump(landing, hour, ["en A 1 0"], dated=False)
+        at = dt.datetime.now().timestamp() - age * 86_400
+        os.utime(path, (at, at))
+        streams.stage_dump_rows(spark, landing, table, progress)
+    assert streams.read_staged_rows(spark, table).count() == 3
+
+
+def test_a_short_download_is_not_kept(workdir, monkeypatch):
+    from viewrank.sources import staging
+
+    class Short(io.BytesIO):
+        length = 1000
+
+    monkeypatch.setattr(staging, "_open_source", lambda url: Short(b"x" * 300))
+    with pytest.raises(OSError, match="300 of 1000"):
+        staging._copy_one("https://example.org/a.gz", workdir)
+    assert os.listdir(workdir) == []
 
 
 def test_pending_hours_skip_the_written_hour(spark):
@@ -346,7 +390,9 @@ def test_backfill_from_source_stages_then_ranks(spark, workdir):
 
 def test_all_pending_hours_are_read_in_one_scan(spark, workdir):
     paths = [_dump(workdir, f"2020-06-01-{h:02d}", [f"en P{h} 1 0"], dated=False) for h in range(4)]
-    plan = pipeline.rank_dump_hours(spark, paths, _blocked(spark))._jdf.queryExecution().executedPlan().toString()
+    listed = os.path.join(workdir, "blocked.parquet")
+    _blocked(spark).write.parquet(listed)
+    plan = pipeline.rank_dump_hours(spark, paths, spark.read.parquet(listed))._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan csv" in line]
     assert len(scans) == 1
     assert "WindowGroupLimit" in plan and "BroadcastHashJoin" in plan

@@ -170,7 +170,7 @@ def test_reading_a_range_opens_only_its_hours(spark, workdir):
     got = read_reports(spark, base, "2020-06-01-02", "2020-06-01-04")
     assert multiset(got.collect()) == multiset([("2020-06-01-02", "en", "P2", 2), ("2020-06-01-03", "en", "P3", 3)])
     plan = got._jdf.queryExecution().executedPlan().toString()
-    scan = next(line for line in plan.splitlines() if "FileScan csv" in line)
+    scan = next(line for line in plan.splitlines() if "FileScan text" in line)
     filters = scan[scan.index("PartitionFilters") :]
     assert "2020-06-01-02" in filters and "2020-06-01-04" in filters
 

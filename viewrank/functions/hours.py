@@ -23,10 +23,10 @@ def interval_hours(n: int) -> Column:
 
 # A key is exactly yyyy-MM-dd-HH in ASCII digits; the 1-based positions of
 # its year, month, day and hour fields.
-_HOUR_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+_HOUR_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 _HOUR_KEY_FIELDS = ((1, 4), (6, 2), (9, 2), (12, 2))
 # A dump is named pageviews-yyyyMMdd-HH0000.gz for the end of its hour.
-_DUMP_NAME_PATTERN = r"^pageviews-[0-9]{8}-[0-9]{2}0000\.gz$"
+_DUMP_NAME_PATTERN = r"^pageviews-[0-9]{8}-[0-9]{2}0000\.gz\z"
 _DUMP_NAME_FIELDS = ((11, 4), (15, 2), (17, 2), (20, 2))
 
 

@@ -32,12 +32,12 @@ from viewrank.operators.ranking import top_pages, with_hour
 from viewrank.plans import requests as rq
 from viewrank.plans import store
 from viewrank.schemas import DEFAULT_TOP_N, report_order
-from viewrank.sinks.text import write_delimited, write_hour_partitioned
+from viewrank.sinks.text import write_delimited, write_hour_partitioned, write_report_hours
 from viewrank.sources.listing import written_hours
 from viewrank.sources.staging import probe_files, stage_files
 from viewrank.sources.text import read_delimited, read_hourly_dumps
 
-_KEY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}$")
+_KEY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}")
 
 
 class MissingDumpsError(RuntimeError):
@@ -50,7 +50,7 @@ class MissingDumpsError(RuntimeError):
 
 def parse_key(key: str) -> dt.datetime:
     """A ``yyyy-MM-dd-HH`` argument as a datetime, or ValueError."""
-    if not isinstance(key, str) or not _KEY.match(key):
+    if not isinstance(key, str) or not _KEY.fullmatch(key):
         raise ValueError(f"not a yyyy-MM-dd-HH hour key: {key!r}")
     return dt.datetime.strptime(key, "%Y-%m-%d-%H")
 
@@ -90,6 +90,11 @@ def rank_views(views: DataFrame, blocked: DataFrame, n: int = DEFAULT_TOP_N) ->
     return top_pages(exclude_blocked(views, blocked), n)
 
 
+def dump_name(key: str) -> str:
+    """The name of the dump that covers the hour ``key``."""
+    return f"pageviews-{parse_key(key) + dt.timedelta(hours=1):%Y%m%d-%H}0000.gz"
+
+
 def views_in_range(views: DataFrame, start_key: str, end_key: str) -> DataFrame:
     """Rows of ``views`` (with ``file_name``) whose hour lies in ``[start_key, end_key)``, with ``datetime``.
 
@@ -98,10 +103,7 @@ def views_in_range(views: DataFrame, start_key: str, end_key: str) -> DataFrame:
     the derived hour then runs only on what is left.
     """
 
-    def name(key: str) -> str:
-        return f"pageviews-{parse_key(key) + dt.timedelta(hours=1):%Y%m%d-%H}0000.gz"
-
-    near = views.where((F.col("file_name") >= name(start_key)) & (F.col("file_name") < name(end_key)))
+    near = views.where((F.col("file_name") >= dump_name(start_key)) & (F.col("file_name") < dump_name(end_key)))
     return with_hour(near).where((F.col("datetime") >= start_key) & (F.col("datetime") < end_key))
 
 
@@ -162,8 +164,9 @@ def backfill_top_pages(
     paths = [path for _, path, exists in work if exists]
     if not paths:
         return BackfillResult([], missing)
-    write_hour_partitioned(rank_dump_hours(spark, paths, blocked, n), base)
-    return BackfillResult(sorted(key for key, _, exists in work if exists), missing)
+    keys = sorted(key for key, _, exists in work if exists)
+    write_report_hours(rank_dump_hours(spark, paths, blocked, n), base, keys)
+    return BackfillResult(keys, missing)
 
 
 def backfill_from_source(
@@ -198,8 +201,9 @@ def backfill_from_source(
     paths = [r.path for r in staged]
     if not paths:
         return BackfillResult([], [])
-    write_hour_partitioned(rank_dump_hours(spark, paths, blocked, n), base)
-    return BackfillResult(sorted(r.datetime for r in staged), [])
+    keys = sorted(r.datetime for r in staged)
+    write_report_hours(rank_dump_hours(spark, paths, blocked, n), base, keys)
+    return BackfillResult(keys, [])
 
 
 def hourly_top_pages(
@@ -298,7 +302,7 @@ def backfill_requests(
 
         def write_bucket(bucket: str) -> None:
             rows = reports.where(F.col("datetime").isin(written[bucket]))
-            write_hour_partitioned(rows, base_template.format(bucket=bucket))
+            write_report_hours(rows, base_template.format(bucket=bucket), written[bucket])
 
         # Buckets are separate storage roots, so each gets its own write; the
         # writes are independent Spark jobs and run side by side.
@@ -317,8 +321,10 @@ def backfill_from_views(
     ``views`` carries ``file_name``; new hours are added as new partitions and
     existing ones stay as they are.  Returns the hours written.
     """
-    tagged = with_hour(views)
-    new_rows = tagged.join(written_hours(spark, base), on="datetime", how="left_anti")
+    files = with_hour(views.select("file_name").distinct())
+    # One row per pending dump file: the work list, not data.
+    pending = files.join(written_hours(spark, base), on="datetime", how="left_anti").where("datetime is not null")
+    new_rows = with_hour(views.where(F.col("file_name").isin([r.file_name for r in pending.collect()])))
     reports = rank_views(new_rows, blocked, n).persist()
     keys = sorted(r.datetime for r in reports.select("datetime").distinct().collect())
     if keys:
@@ -353,8 +359,9 @@ def rerun_hours(
     n: int = DEFAULT_TOP_N,
 ) -> None:
     """Recompute exactly the hours listed in ``hours`` (column ``datetime``) and replace them."""
-    keys = hours.select("datetime").distinct()
-    tagged = with_hour(views).join(keys, on="datetime", how="left_semi")
+    # One row per hour to rerun: the work list, not data.
+    keys = [r.datetime for r in hours.select("datetime").distinct().collect() if r.datetime]
+    tagged = with_hour(views.where(F.col("file_name").isin([dump_name(key) for key in keys])))
     write_hour_partitioned(rank_views(tagged, blocked, n), base)
 
 

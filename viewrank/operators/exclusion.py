@@ -6,9 +6,9 @@ Unicode form matter, ``af`` and ``af.m`` are different sites) and null never
 matches, so a row with a null key always stays and a pair with a null title
 removes nothing.  Repeated pairs change nothing; repeated view rows stay.
 
-The list is broadcast to every task when its distinct pairs are proven small
-by a count, else the join is a shuffle join that adaptive execution can split
-when one page is hot.
+Spark chooses the join: it broadcasts a list whose size in bytes is below its
+threshold, also when it learns the size only while running, and otherwise
+shuffles, where adaptive execution splits a hot page.
 """
 
 from __future__ import annotations
@@ -18,35 +18,15 @@ from pyspark.sql import functions as F
 
 KEYS = ["domain_code", "page_title"]
 
-# Distinct exclusion pairs up to which the list is broadcast.  At about
-# 100 bytes a pair this stays far below the executor memory of any cluster.
-BROADCAST_PAIR_LIMIT = 2_000_000
-
 
 def distinct_pairs(blocked: DataFrame) -> DataFrame:
     """The exclusion pairs that can match anything: non-null and distinct."""
     return blocked.select(*KEYS).where(F.col("domain_code").isNotNull() & F.col("page_title").isNotNull()).distinct()
 
 
-def sized_for_broadcast(pairs: DataFrame, limit: int = BROADCAST_PAIR_LIMIT, source: DataFrame | None = None) -> DataFrame:
-    """Mark ``pairs`` for broadcast when a count proves it holds at most ``limit`` rows.
-
-    ``source`` is a frame with at least as many rows as ``pairs`` (the list
-    before filtering and de-duplication); counting it needs no shuffle and
-    stops after ``limit + 1`` rows.  Beyond the limit the plan keeps a
-    shuffle join.
-    """
-    bound = (source if source is not None else pairs).limit(limit + 1).count()
-    return F.broadcast(pairs) if bound <= limit else pairs
-
-
-def blocked_pairs(blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
-    """The distinct pairs of ``blocked``, marked for broadcast when a count proves them small.
-
-    Prepare them once and pass them to :func:`exclude_pairs` when the same
-    list excludes rows many times, as in every micro-batch of a stream.
-    """
-    return sized_for_broadcast(distinct_pairs(blocked), limit, blocked.select(*KEYS))
+def blocked_pairs(blocked: DataFrame) -> DataFrame:
+    """The distinct pairs of ``blocked``, to pass to :func:`exclude_pairs`."""
+    return distinct_pairs(blocked)
 
 
 def exclude_pairs(views: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -54,19 +34,19 @@ def exclude_pairs(views: DataFrame, pairs: DataFrame) -> DataFrame:
     return views.join(pairs, on=KEYS, how="left_anti").select(*views.columns)
 
 
-def exclude_blocked(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
+def exclude_blocked(views: DataFrame, blocked: DataFrame) -> DataFrame:
     """Rows of ``views`` that no exclusion pair matches, all columns unchanged."""
-    return exclude_pairs(views, blocked_pairs(blocked, limit))
+    return exclude_pairs(views, blocked_pairs(blocked))
 
 
-def blocked_rows(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
+def blocked_rows(views: DataFrame, blocked: DataFrame) -> DataFrame:
     """Rows of ``views`` that some exclusion pair matches, all columns unchanged."""
-    pairs = sized_for_broadcast(distinct_pairs(blocked), limit, blocked.select(*KEYS))
+    pairs = distinct_pairs(blocked)
     return views.join(pairs, on=KEYS, how="left_semi").select(*views.columns)
 
 
-def flag_blocked(views: DataFrame, blocked: DataFrame, limit: int = BROADCAST_PAIR_LIMIT) -> DataFrame:
+def flag_blocked(views: DataFrame, blocked: DataFrame) -> DataFrame:
     """``views`` with a boolean ``blocked`` column, so one pass can total both sides."""
-    pairs = sized_for_broadcast(distinct_pairs(blocked).withColumn("blocked", F.lit(True)), limit, blocked.select(*KEYS))
+    pairs = distinct_pairs(blocked).withColumn("blocked", F.lit(True))
     joined = views.join(pairs, on=KEYS, how="left")
     return joined.select(*views.columns, F.coalesce("blocked", F.lit(False)).alias("blocked"))

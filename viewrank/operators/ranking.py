@@ -15,10 +15,9 @@ candidates meet in the final ranking.  The result is exact in both cases,
 because a group's top ``n`` always lies within the union of its buckets'.
 
 ``number_rows`` gives each row its position within a group under a total
-order.  Groups proven small by a count are numbered with a window; when a
-group is larger, a range-partitioned sort spreads it over many partitions and
-each partition adds the row counts of the partitions before it, so no group
-has to fit in one task.
+order.  A range-partitioned sort spreads groups over partitions, rows are
+numbered within partition and group, and a group that goes on from an earlier
+partition adds the rows it has there, so no group has to fit in one task.
 """
 
 from __future__ import annotations
@@ -91,12 +90,11 @@ def top_n(
     order = order or rank_order()
     if n > _group_limit_threshold(df):
         # Phase one: rank within (group, bucket) and keep n per bucket.  The
-        # bucket cycles with the row's position in its partition, so even a
-        # group made of identical copies is spread evenly.
+        # bucket follows from the row's values, so a repeated task agrees.
         bucket = "__bucket"
         within = "__rank_in_bucket"
         df = (
-            df.withColumn(bucket, F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+            df.withColumn(bucket, F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
             .withColumn(within, F.row_number().over(_window([*group_cols, bucket], order)))
             .where(F.col(within) <= F.lit(n))
             .drop(bucket, within)
@@ -114,66 +112,48 @@ def _shared_folder(spark) -> str:
     return f"{base.rstrip('/')}/viewrank-{uuid.uuid4().hex}"
 
 
-# Largest group, in rows, that one task may number with a window.
-WINDOW_GROUP_LIMIT = 5_000_000
-
-
 def number_rows(
     df: DataFrame,
     group_cols: list[str],
     order: list[Column],
     name: str = "line_no",
     num_partitions: int | None = None,
-    window_limit: int = WINDOW_GROUP_LIMIT,
 ) -> DataFrame:
     """Add ``name`` (BIGINT, 1-based): each row's position in its group under ``order``.
 
     Rows equal in every ordering key take adjacent positions in some order.
     A null group value is a group of its own.
 
-    A first, map-side combined count finds the largest group.  When no group
-    exceeds ``window_limit`` rows, a window numbers each group in one task.
-    Otherwise the rows are range-partitioned and sorted, and each row's partition and
-    position within it are recorded; that is written once as a Parquet table
-    in the checkpoint folder, so the count of earlier rows per partition and
-    group and the final numbering both read the same stored positions, even
-    after an executor is lost.
+    The range-sorted rows are written once, with their partition and place, as a
+    Parquet table in the checkpoint folder.  The numbering and the counts of earlier
+    rows then agree even after an executor is lost.
     """
     spark = df.sparkSession
-    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_limit:
-        numbered = F.row_number().over(_window(group_cols, order)).cast("bigint")
-        return df.select(*df.columns, numbered.alias(name))
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_order = [F.col(c).asc_nulls_first() for c in group_cols]
-    tagged = (
+    folder = _shared_folder(spark)
+    (
         df.repartitionByRange(parts, *group_order, *order)
         .sortWithinPartitions(*group_order, *order)
         .withColumn("__part", F.spark_partition_id())
         .withColumn("__pos", F.monotonically_increasing_id())
+        .write.parquet(folder)
     )
-    folder = _shared_folder(spark)
-    tagged.write.parquet(folder)
     stored = spark.read.parquet(folder)
-    # One row per (partition, group): how many rows it holds and where they start.
-    spans = stored.groupBy("__part", *group_cols).agg(
-        F.count(F.lit(1)).alias("__rows"), F.min("__pos").alias("__first")
-    )
     before = Window.partitionBy(*group_cols).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.select(
-        F.col("__part").alias("__span_part"),
-        *[F.col(c).alias(f"__span_{i}") for i, c in enumerate(group_cols)],
-        "__first",
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"),
+    offsets = (
+        stored.groupBy("__part", *group_cols)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .withColumn("__offset", F.sum("__rows").over(before))
+        .where("__offset > 0")
+        .select(F.col("__part").alias("__in"), *[F.col(c).alias(f"__g{i}") for i, c in enumerate(group_cols)], "__offset")
     )
-    # At most partitions + groups - 1 spans exist, since every partition holds
-    # a contiguous run of groups; that bound is what makes the broadcast safe.
-    cond = [F.col("__part") == F.col("__span_part")] + [
-        F.col(c).eqNullSafe(F.col(f"__span_{i}")) for i, c in enumerate(group_cols)
-    ]
-    joined = stored.join(F.broadcast(spans), on=cond, how="inner")
-    position = F.col("__offset") + (F.col("__pos") - F.col("__first")) + F.lit(1)
-    return joined.select(*df.columns, position.cast("bigint").alias(name))
+    within = F.row_number().over(Window.partitionBy("__part", *group_cols).orderBy("__pos"))
+    same = [F.col("__part") == F.col("__in")] + [F.col(c).eqNullSafe(F.col(f"__g{i}")) for i, c in enumerate(group_cols)]
+    # Only a partition's first group can go on from an earlier one: at most one row per partition.
+    numbered = stored.withColumn("__within", within).join(F.broadcast(offsets), same, "left")
+    position = F.col("__within") + F.coalesce("__offset", F.lit(0))
+    return numbered.select(*df.columns, position.cast("bigint").alias(name))
 
 
 def top_pages(

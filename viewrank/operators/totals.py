@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.operators.exclusion import KEYS, blocked_rows, distinct_pairs, flag_blocked, sized_for_broadcast
+from viewrank.operators.exclusion import KEYS, blocked_rows, distinct_pairs, flag_blocked
 from viewrank.operators.ranking import top_pages
 from viewrank.schemas import DEFAULT_TOP_N
 
@@ -98,7 +98,7 @@ def blocked_pair_hits(views: DataFrame, blocked: DataFrame) -> DataFrame:
     (size-checked) pairs, so only matches are aggregated; every pair then gets
     its totals, 0, null and 0 when it matched nothing.
     """
-    pairs = sized_for_broadcast(distinct_pairs(blocked), source=blocked.select(*KEYS))
+    pairs = distinct_pairs(blocked)
     hits = (
         views.select("datetime", *KEYS, "count_views")
         .join(pairs, on=KEYS, how="inner")

@@ -65,12 +65,14 @@ def _copy_one(url: str, target_dir: str) -> tuple[str, int | None, str | None]:
     name = os.path.basename(urlparse(url).path)
     final = f"{directory.rstrip('/')}/{name}"
     temporary = f"{directory.rstrip('/')}/.{name}.{uuid.uuid4().hex}.tmp"
-    size = 0
+    size, declared = 0, getattr(source, "length", None)  # an HTTP response knows how much is to come
     try:
         with source, filesystem.open_output_stream(temporary, compression=None) as out:
             while chunk := source.read(_CHUNK):
                 out.write(chunk)
                 size += len(chunk)
+        if declared is not None and size != declared:
+            raise OSError(f"{url}: {size} of {declared} bytes arrived")
         filesystem.move(temporary, final)
     except BaseException:
         try:

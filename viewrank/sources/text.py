@@ -153,14 +153,19 @@ def read_reports(
     opened: the bounds and the key check become partition filters, which Spark
     applies before reading.
     """
-    df = spark.read.schema(PARTITIONED_REPORT_SCHEMA).options(**dump_options(options)).option("basePath", base).csv(base)
+    df = spark.read.schema("value STRING, datetime STRING").option("basePath", base).text(base)
     if start_key is not None:
         df = df.where(F.col("datetime") >= F.lit(start_key))
     if end_key is not None:
         df = df.where(F.col("datetime") < F.lit(end_key))
     # Directories such as datetime=latest or datetime=2020-06-01-24 are not hours.
     df = df.where(parse_hour_key("datetime").isNotNull())
-    return df.select("datetime", "domain_code", "page_title", "count_views")
+    return df.select("datetime", _report_row(options).alias("row")).select("datetime", "row.*")
+
+
+def _report_row(options: dict[str, str] | None = None) -> Column:
+    """A report line's fields; a line of separators only is a row of nulls, not a blank line."""
+    return F.from_csv("value", "domain_code STRING, page_title STRING, count_views BIGINT", dump_options(options))
 
 
 def read_report_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
@@ -171,9 +176,8 @@ def read_report_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFr
     ``datetime=KEY`` directory), ``line_no``, ``domain_code``, ``page_title``,
     ``count_views``.  Hidden files such as ``_SUCCESS`` are not read.
     """
-    reader = spark.read.schema(REPORT_SCHEMA).options(**dump_options()).option("recursiveFileLookup", "true")
-    df = reader.csv(_paths(paths)).select(
-        "*",
+    df = spark.read.option("recursiveFileLookup", "true").text(_paths(paths)).select(
+        _report_row().alias("row"),
         F.col("_metadata.file_path").alias("__file"),
         F.monotonically_increasing_id().alias("__pos"),
     )
@@ -181,7 +185,5 @@ def read_report_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFr
     return df.select(
         F.regexp_extract("__file", r"/datetime=([^/]+)/[^/]+$", 1).alias("datetime"),
         F.row_number().over(by_file).alias("line_no"),
-        "domain_code",
-        "page_title",
-        "count_views",
+        "row.*",
     )

@@ -27,7 +27,7 @@ from viewrank.functions.hours import dump_file_key
 from viewrank.operators.exclusion import blocked_pairs, exclude_pairs
 from viewrank.operators.ranking import top_pages
 from viewrank.schemas import DEFAULT_TOP_N, PAGE_VIEW_SCHEMA
-from viewrank.sinks.text import write_hour_partitioned
+from viewrank.sinks.text import write_report_hours
 from viewrank.sources.text import dump_options
 
 STAGED_ROW_DDL = "file_name STRING, datetime STRING, domain_code STRING, page_title STRING, count_views BIGINT"
@@ -40,6 +40,7 @@ def read_dump_stream(spark: SparkSession, landing: str, files_per_batch: int = 8
         .options(**dump_options())
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")  # by default files a week older than the newest are skipped
         .csv(landing)
     )
     return rows.select(
@@ -98,14 +99,15 @@ def rank_arriving_dumps(
 ) -> None:
     """Write the report of every newly arrived dump's hour under ``base/datetime=KEY``."""
 
-    # The exclusion list is the same for every batch: size it once.
     pairs = blocked_pairs(blocked)
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
             if not rows.isEmpty():
-                write_hour_partitioned(top_pages(exclude_pairs(rows, pairs), n), base)
+                # One row per dump file of the batch: the work list, not data.
+                hours = [r.datetime for r in rows.select("datetime").distinct().collect() if r.datetime]
+                write_report_hours(top_pages(exclude_pairs(rows, pairs), n), base, hours)
         finally:
             rows.unpersist()
 
