@@ -199,14 +199,16 @@ def test_requests_are_served_once_per_bucket(spark, workdir):
 def test_refresh_replaces_only_hours_with_new_rows(spark, workdir):
     base = os.path.join(workdir, "reports")
     old = spark.createDataFrame(
-        [("2020-06-01-00", "en", "Old0", 1), ("2020-06-01-01", "en", "Old1", 1), ("2020-06-01-05", "en", "Old5", 1)],
+        [("2020-06-01-00", "en", "Old0", 1), ("2020-06-01-01", "en", "Old1", 1), ("2020-06-01-05", "en", "Old5", 1),
+         ("2020-06-01-02", "en", "Old2", 1)],
         "datetime STRING, domain_code STRING, page_title STRING, count_views BIGINT",
     )
     from viewrank.sinks.text import write_hour_partitioned
 
     write_hour_partitioned(old, base)
     views = spark.createDataFrame(
-        [("pageviews-20200601-010000.gz", "en", "New0", 5), ("pageviews-20200601-060000.gz", "en", "New5", 5)],
+        [("pageviews-20200601-010000.gz", "en", "New0", 5), ("pageviews-20200601-060000.gz", "en", "New5", 5),
+         ("pageviews-20200601-030000.gz", "en", "Blocked", 9)],
         "file_name STRING, domain_code STRING, page_title STRING, count_views BIGINT",
     )
     pipeline.refresh_hours(spark, views, _blocked(spark), base, "2020-06-01-00", "2020-06-01-03")
@@ -278,6 +280,17 @@ def test_an_hour_with_every_row_excluded_gets_an_empty_report(spark, workdir):
     assert run() == []
 
 
+def test_damaged_dumps_are_named_and_the_other_hours_written(spark, workdir):
+    # Hour 01's file is cut short on purpose.
+    dumps, base = os.path.join(workdir, "dumps"), os.path.join(workdir, "reports")
+    paths = [_dump(dumps, f"2020-06-01-{h:02d}", [f"en P{i} {i} 0" for i in range(2000)]) for h in range(3)]
+    os.truncate(paths[1], os.path.getsize(paths[1]) // 2)
+    with pytest.raises(pipeline.UnreadableDumpsError) as err:
+        pipeline.backfill_top_pages(spark, "2020-06-01-00", "2020-06-01-03", base, dumps, _blocked(spark), n=1)
+    assert err.value.hours == ["2020-06-01-01"]
+    assert sorted(r.datetime for r in written_hours(spark, base).collect()) == ["2020-06-01-00", "2020-06-01-02"]
+
+
 def test_a_row_of_nulls_is_a_line_like_any_other(spark, workdir):
     from viewrank.sinks.text import write_hour_partitioned
 

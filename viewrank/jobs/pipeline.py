@@ -23,6 +23,8 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +50,14 @@ class MissingDumpsError(RuntimeError):
         super().__init__("no dump for hours: " + ", ".join(self.hours))
 
 
+class UnreadableDumpsError(RuntimeError):
+    """Raised when dumps can't be read to their end; carries the hour keys.  All other hours are written."""
+
+    def __init__(self, hours: list[str]):
+        self.hours = sorted(hours)
+        super().__init__("unreadable dumps for hours: " + ", ".join(self.hours))
+
+
 def parse_key(key: str) -> dt.datetime:
     """A ``yyyy-MM-dd-HH`` argument as a datetime, or ValueError."""
     if not isinstance(key, str) or not _KEY.fullmatch(key):
@@ -134,6 +144,44 @@ def rank_dump_hours(
     return rank_views(views, blocked, n)
 
 
+def _unreadable(spark: SparkSession, dumps: dict[str, str]) -> list[str]:
+    """The hours whose dump can't be read whole.  Each file is a Spark job of its own, several at a time."""
+
+    def fails(path: str) -> bool:
+        try:
+            spark.read.text(path).write.format("noop").mode("overwrite").save()
+        except (PySparkException, Py4JJavaError):
+            return True
+        return False
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return [key for key, bad in zip(dumps, pool.map(fails, dumps.values()), strict=True) if bad]
+
+
+def write_dump_hours(
+    spark: SparkSession, dumps: dict[str, str], base: str, blocked: DataFrame, n: int = DEFAULT_TOP_N
+) -> list[str]:
+    """Rank the dumps (hour key to path) in one scan and write their reports; returns the hours.
+
+    If that fails over damaged dumps, the other hours are written and
+    :class:`UnreadableDumpsError` names the damaged ones.
+    """
+
+    def write(keys: list[str]) -> list[str]:
+        if keys:
+            write_report_hours(rank_dump_hours(spark, [dumps[key] for key in keys], blocked, n), base, keys)
+        return keys
+
+    try:
+        return write(sorted(dumps))
+    except (PySparkException, Py4JJavaError) as err:
+        damaged = _unreadable(spark, dumps)
+        if not damaged:
+            raise
+        write(sorted(set(dumps) - set(damaged)))
+        raise UnreadableDumpsError(damaged) from err
+
+
 def backfill_top_pages(
     spark: SparkSession,
     start_key: str,
@@ -161,12 +209,8 @@ def backfill_top_pages(
     missing = [key for key, _, exists in work if not exists]
     if missing and fail_on_missing:
         raise MissingDumpsError(missing)
-    paths = [path for _, path, exists in work if exists]
-    if not paths:
-        return BackfillResult([], missing)
-    keys = sorted(key for key, _, exists in work if exists)
-    write_report_hours(rank_dump_hours(spark, paths, blocked, n), base, keys)
-    return BackfillResult(keys, missing)
+    dumps = {key: path for key, path, exists in work if exists}
+    return BackfillResult(write_dump_hours(spark, dumps, base, blocked, n), missing)
 
 
 def backfill_from_source(
@@ -198,12 +242,7 @@ def backfill_from_source(
     missing = sorted(r.datetime for r in staged if r.status != "copied")
     if missing:
         raise MissingDumpsError(missing)
-    paths = [r.path for r in staged]
-    if not paths:
-        return BackfillResult([], [])
-    keys = sorted(r.datetime for r in staged)
-    write_report_hours(rank_dump_hours(spark, paths, blocked, n), base, keys)
-    return BackfillResult(keys, [])
+    return BackfillResult(write_dump_hours(spark, {r.datetime: r.path for r in staged}, base, blocked, n), [])
 
 
 def hourly_top_pages(
@@ -344,10 +383,13 @@ def refresh_hours(
 ) -> None:
     """Recompute the hours of ``[start_key, end_key)`` and replace just those partitions.
 
-    Hours without any view rows keep their earlier report; every other hour
-    directory under ``base`` is left byte for byte.
+    An hour whose rows are all excluded gets an empty report.  Hours without any view rows
+    keep their earlier one; every other hour directory under ``base`` is left byte for byte.
     """
-    write_hour_partitioned(rank_views(views_in_range(views, start_key, end_key), blocked, n), base)
+    rows = views_in_range(views, start_key, end_key)
+    # One row per hour to replace: the work list, not data.
+    keys = [r.datetime for r in rows.select("datetime").distinct().collect()]
+    write_report_hours(rank_views(rows, blocked, n), base, keys)
 
 
 def rerun_hours(

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.functions.hours import dump_file_name, parse_hour_key
+from viewrank.operators import trends
 from viewrank.operators.exclusion import exclude_blocked
 from viewrank.operators.ranking import number_rows, sort_positions, top_n, top_pages, with_hour
 from viewrank.operators.totals import (
@@ -442,15 +444,63 @@ def report_changes(spark: SparkSession, folder: str, n: int = DEFAULT_TOP_N) ->
     difference is one row with ``change`` 'added' or 'dropped'.  Hours with no
     row here would not change on a refresh.
     """
-    views = _views(spark, folder)
-    old = read_table(spark, folder, PRIOR_REPORTS).select("datetime", "domain_code", "page_title", "count_views")
-    hours = old.select("datetime").distinct().join(views.select("datetime").distinct(), on="datetime", how="inner")
-    old = old.join(hours, on="datetime", how="left_semi")
-    kept = exclude_blocked(views, _blocked(spark, folder)).join(hours, on="datetime", how="left_semi")
-    new = top_pages(kept, n)
-    added = new.exceptAll(old).withColumn("change", F.lit("added"))
-    dropped = old.exceptAll(new).withColumn("change", F.lit("dropped"))
-    return added.unionByName(dropped)
+    line = ["datetime", "domain_code", "page_title", "count_views"]
+    old = read_table(spark, folder, PRIOR_REPORTS).select(*line)
+    # One row per written hour: the dumps to read, not data.
+    dumps = old.select(dump_file_name(parse_hour_key("datetime")).alias("name")).distinct().collect()
+    views = with_hour(read_table(spark, folder, PAGE_VIEWS).where(F.col("file_name").isin([r.name for r in dumps if r.name])))
+    old = old.join(views.select("datetime").distinct(), "datetime", "left_semi")
+    new = top_pages(exclude_blocked(views, _blocked(spark, folder)), n)
+    both = new.withColumn("more", F.lit(1)).unionByName(old.withColumn("more", F.lit(-1)))
+    differing = both.groupBy(*line).agg(F.sum("more").alias("more")).where("more <> 0")
+    change = F.when(F.col("more") > 0, "added").otherwise("dropped")
+    return differing.select(*line, F.explode(F.array_repeat(change, F.abs("more").cast("int"))).alias("change"))
+
+
+DOMAIN_DAY_TOP_PAGES_SQL = f"""WITH {_SQL_VIEWS}, {_SQL_KEPT},
+pages AS (SELECT substr(datetime, 1, 10) AS day, domain_code, page_title, CAST(sum(count_views) AS BIGINT) AS n
+          FROM kept GROUP BY ALL)
+SELECT day, domain_code, rank, page_title, n AS views
+FROM (SELECT *, row_number() OVER (PARTITION BY day, domain_code ORDER BY n DESC NULLS LAST, page_title ASC NULLS LAST) AS rank
+      FROM pages) WHERE rank <= 25"""
+
+
+def domain_day_top_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and UTC day, the 25 pages with the most views over the day's hours."""
+    return trends.day_top_pages(_views(spark, folder), _blocked(spark, folder))
+
+
+RISING_PAGES_SQL = f"""WITH {_SQL_VIEWS}, {_SQL_KEPT},
+pages AS (SELECT datetime, domain_code, page_title, CAST(coalesce(sum(count_views), 0) AS BIGINT) AS n FROM kept GROUP BY ALL),
+hours AS (SELECT DISTINCT datetime, strftime(strptime(datetime, '%Y-%m-%d-%H') - INTERVAL 24 HOUR, '%Y-%m-%d-%H') AS earlier
+          FROM views),
+gains AS (SELECT p.*, coalesce(b.n, 0) AS n_before, p.n - coalesce(b.n, 0) AS gain
+          FROM pages p JOIN hours h ON h.datetime = p.datetime LEFT JOIN pages b ON b.datetime = h.earlier
+           AND b.domain_code IS NOT DISTINCT FROM p.domain_code AND b.page_title IS NOT DISTINCT FROM p.page_title
+          WHERE h.earlier IN (SELECT datetime FROM hours))
+SELECT datetime, domain_code, rank, page_title, n AS views, n_before AS views_before, gain
+FROM (SELECT *, row_number() OVER (PARTITION BY datetime, domain_code ORDER BY gain DESC, page_title ASC NULLS LAST) AS rank
+      FROM gains WHERE gain > 0) WHERE rank <= 25"""
+
+
+def rising_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site and hour, the 25 pages that gained the most views over the same hour a day earlier."""
+    return trends.rising_pages(_views(spark, folder), _blocked(spark, folder))
+
+
+TOP_PAGE_RUNS_SQL = f"""WITH {_SQL_VIEWS}, {_SQL_KEPT},
+hourly AS (SELECT domain_code, page_title, datetime, min(rank) AS best, max(count_views) AS peak
+           FROM (SELECT *, {_SQL_RANK} AS rank FROM kept) WHERE rank <= 25 GROUP BY ALL),
+runs AS (SELECT *, strptime(datetime, '%Y-%m-%d-%H')
+                   - to_hours(row_number() OVER (PARTITION BY domain_code, page_title ORDER BY datetime)) AS run FROM hourly)
+SELECT domain_code, page_title, min(datetime) AS first_hour, max(datetime) AS last_hour, count(*) AS hours,
+       min(best) AS best_rank, max(peak) AS peak_views
+FROM runs GROUP BY domain_code, page_title, run"""
+
+
+def top_page_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unbroken run of hours that a page spends in its site's hourly top 25."""
+    return trends.top_page_runs(_views(spark, folder), _blocked(spark, folder))
 
 
 def table_oracles() -> dict[str, str]:
@@ -482,4 +532,7 @@ def table_oracles() -> dict[str, str]:
         "dump_arrival_lag": DUMP_ARRIVAL_LAG_SQL,
         "stale_report_hours": STALE_REPORT_HOURS_SQL,
         "report_changes": REPORT_CHANGES_SQL,
+        "domain_day_top_pages": DOMAIN_DAY_TOP_PAGES_SQL,
+        "rising_pages": RISING_PAGES_SQL,
+        "top_page_runs": TOP_PAGE_RUNS_SQL,
     }

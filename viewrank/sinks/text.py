@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.schemas import REPORT_WRITE_OPTIONS, report_order
-from viewrank.sources.listing import written_hours
 
 
 def write_options(options: dict[str, str] | None = None) -> dict[str, str]:
@@ -73,10 +72,13 @@ def write_hour_partitioned(
 def write_report_hours(reports: DataFrame, base: str, hours: list[str]) -> None:
     """Write the reports of ``hours``; an hour without rows gets an empty report.
 
-    An empty file marks such an hour as done, and replaces what a stopped write left.
+    An empty file marks such an hour as done, and replaces what the hour held before.
     """
-    write_hour_partitioned(reports.where(F.col("datetime").isin(hours)), base)
-    found = {r.datetime for r in written_hours(reports.sparkSession, base, hours).collect()}
+    rows = reports.where(F.col("datetime").isin(hours)).persist()
+    filled = {r.datetime for r in rows.select("datetime").distinct().collect()}
+    if filled:
+        write_hour_partitioned(rows, base)
+    rows.unpersist()
     nothing = reports.sparkSession.createDataFrame([], "domain_code STRING, page_title STRING, count_views BIGINT")
-    for key in sorted(set(hours) - found):
+    for key in sorted(set(hours) - filled):
         write_delimited(nothing, f"{base.rstrip('/')}/datetime={key}", mode="overwrite")
