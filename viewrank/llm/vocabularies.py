@@ -15,6 +15,7 @@ import numpy as np
 
 CACHED_WORDS = 800_000  # bound on a worker's memory of encoded words
 SLICE = 20_000  # words handed to a tokenizer at once
+JOINED = 200  # words that a spaceless tokenizer gets as one text
 
 
 class WordEncoder:
@@ -45,8 +46,9 @@ class WordEncoder:
             for word, ids in zip(part, self._encode(part), strict=True):
                 known[word] = array("i", ids).tobytes()
         out = [b"".join(map(known.__getitem__, words)) for words in texts]
-        if len(known) > CACHED_WORDS:
-            known.clear()
+        if len(known) > CACHED_WORDS:  # forget the words met last, which are the rarer ones
+            for _ in range(len(known) - CACHED_WORDS // 2):
+                known.popitem()
         return out
 
 
@@ -66,9 +68,21 @@ class SpacelessBpe(WordEncoder):
         self._tokenizer = Tokenizer.from_str(self.model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        [self._gap] = self._tokenizer.encode("\0", add_special_tokens=False).ids
 
     def _encode(self, words):
-        return (e.ids for e in self._tokenizer.encode_batch(words, add_special_tokens=False))
+        """Ids of each word; many words go as one text, with a null character between them to tell them apart."""
+        for i in range(0, len(words), JOINED):
+            part = words[i : i + JOINED]
+            text = " \0 ".join(part)
+            if text.count("\0") >= len(part):  # a word holds the character itself
+                yield from (e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False))
+                continue
+            ids, start = [*self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._gap], 0
+            for _ in part:
+                end = ids.index(self._gap, start)
+                yield ids[start:end]
+                start = end + 1
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts, as the library gives them."""
