@@ -55,3 +55,16 @@ def test_recall_on_the_embeddings_table(spark, tables_root):
     found = neighbours.nearest(table, F.col("vec_id") % 50 == 0).collect()
     share = recall(found, brute_force(rows, [i for i in rows if i % 50 == 0]))
     assert share >= 0.95, share
+
+
+def test_recall_holds_in_larger_forests():
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(50_000, 64)).astype(np.float32)  # without clusters, the hardest case
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    depth, hits = 10, 0
+    forest = neighbours.Forest(vectors[:30_000], depth)
+    leaves = forest.leaves(vectors)
+    for q in range(0, 50_000, 1000):
+        near = np.argsort(-(vectors @ vectors[q]))[1:6]
+        hits += np.isin(leaves[near], forest.search(vectors[q], neighbours.leaves_to_see(depth))).any(axis=1).sum()
+    assert hits / 250 >= 0.9, hits / 250

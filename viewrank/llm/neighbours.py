@@ -4,12 +4,14 @@ A tree halves the vectors again and again: at each node by the plane between two
 vectors drawn at random, moved so that half of them lie on either side.  A query walks all trees at once
 with one priority queue.  It always follows the most promising open branch of any tree,
 that is the one whose planes it crosses by the least, until it has seen enough leaves.
-The vectors in these leaves are then ranked by their exact cosine.
+The vectors in these leaves are then ranked by their exact cosine.  Enough is a share of
+all leaves: where the nearest vectors are hardly nearer than others, they lie in more
+leaves the larger the forest is, and a fixed number would find fewer and fewer of them.
 
 The planes are fitted on a bounded sample of ``SAMPLE`` vectors and broadcast; every vector is
 indexed.  Equal vectors are one entry with their smallest ids, so a vector that makes up a
 third of the table fills no leaf.  Leaves and queries meet in groups of leaves of bounded
-size, and each group returns only the best few of each query.
+size; a query comes to a group once, with its leaves there, and gets only its best few back.
 
 Defined results: vectors that are null, zero or hold null or non-finite components take no
 part, nor do those whose length differs from the most frequent one; ties go to the
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from viewrank.llm.storage import map_batches, stored
 
 TREES, LEAF, SAMPLE = 12, 64, 30_000
-LEAVES = 120  # that a query sees, over all trees
+LEAST_LEAVES, LEAF_SHARE = 120, 0.06  # that a query sees, over all trees
 GROUP_ROWS = 40_000  # leaf entries that are searched together
 
 
@@ -81,6 +83,11 @@ class Forest:
         return found
 
 
+def leaves_to_see(depth: int, trees: int = TREES) -> int:
+    """How many leaves a query visits in a forest of this depth."""
+    return max(LEAST_LEAVES, int(np.ceil(LEAF_SHARE * trees * 2**depth)))
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: finite components, not all zero."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -123,35 +130,45 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col="vec_id", v
         )
 
     def walk(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [forest.value.search(q, LEAVES) for q in _unit(_matrix(batch.column(1))).astype(np.float32)]
-        again = pa.array(np.repeat(np.arange(batch.num_rows), [len(f) for f in found]))
-        leaves = np.concatenate(found)
+        parts, leaves, again = [], [], []
+        for row, query in enumerate(_unit(_matrix(batch.column(1))).astype(np.float32)):
+            found = np.array(forest.value.search(query, leaves_to_see(depth)), np.int32)
+            found = found[np.argsort(found % groups, kind="stable")]
+            met, starts = np.unique(found % groups, return_index=True)
+            parts += met.tolist()
+            leaves += np.split(found, starts[1:])
+            again += [row] * len(met)
+        columns = [pa.array(parts, pa.int64()), pa.array(leaves, pa.list_(pa.int32()))]
         return pa.RecordBatch.from_arrays(
-            [pa.array(leaves % groups), pa.array(leaves), batch.column(0).take(again), batch.column(1).take(again)],
-            names=["part", "leaf", "entry", "v"],
+            [*columns, *(batch.column(i).take(pa.array(again, pa.int64())) for i in (0, 1))], names=["part", "leaves", "entry", "v"]
         )
 
     def rerank(queries: pa.Table, inside: pa.Table) -> pa.Table:
         out: list[tuple] = []
         if queries.num_rows and inside.num_rows:
-            asked, order = queries["leaf"].to_numpy(), np.argsort(inside["leaf"].to_numpy(), kind="stable")
-            leaf, ids, vectors = inside["leaf"].to_numpy()[order], inside["entry"].to_numpy()[order], _matrix(inside["v"])[order]
+            # an entry lies in one leaf of each tree, and several of them can be in this group
+            ids, first, place = np.unique(inside["entry"].to_numpy(), return_index=True, return_inverse=True)
+            leaf, vectors = inside["leaf"].to_numpy(), _matrix(inside["v"].take(pa.array(first)))
             norms, names, wanted = np.linalg.norm(vectors, axis=1), queries["entry"].to_numpy(), _matrix(queries["v"])
-            for q, number in enumerate(asked):
-                at = slice(*np.searchsorted(leaf, [number, number + 1]))
+            for q, leaves in enumerate(queries["leaves"]):
+                open_leaves = np.zeros(TREES * 2**depth, bool)
+                open_leaves[leaves.values.to_numpy()] = True
+                seen = np.zeros(len(ids), bool)
+                seen[place[open_leaves[leaf]]] = True
+                at = np.flatnonzero(seen)
                 score = np.einsum("ij,j->i", vectors[at], wanted[q]) / (norms[at] * np.linalg.norm(wanted[q]))
                 best = np.lexsort((ids[at], -score))[: k + 1]
                 out += zip([int(names[q])] * len(best), ids[at][best].tolist(), score[best].tolist(), strict=True)
         columns = list(zip(*out, strict=True)) or [[], [], []]
         return pa.table({"query": pa.array(columns[0], pa.int64()), "entry": pa.array(columns[1], pa.int64()), "score": pa.array(columns[2], pa.float64())})
 
-    schema = f"part long, leaf long, entry long, v {entries.schema['v'].dataType.simpleString()}"
+    entry = f"entry long, v {entries.schema['v'].dataType.simpleString()}"
     vectors_of = entries.select("entry", "v")
     queries = asking.select("entry").distinct().join(vectors_of, "entry")
     met = (
-        map_batches(queries, walk, schema)
+        map_batches(queries, walk, f"part long, leaves array<int>, {entry}")
         .groupBy("part")
-        .cogroup(map_batches(vectors_of, place_entries, schema).groupBy("part"))
+        .cogroup(map_batches(vectors_of, place_entries, f"part long, leaf long, {entry}").groupBy("part"))
         .applyInArrow(rerank, "query long, entry long, score double")
     )
     pairs = met.groupBy("query", "entry").agg(F.max("score").alias("score"))
