@@ -4,8 +4,12 @@ Known forms are assignments to a secret's name, access keys and long hexadecimal
 strings.  Beyond them, every long unbroken string is a candidate: a window slides
 over it, the Shannon entropy of the window's characters is kept up to date by
 adding the entering and removing the leaving character, and windows above the
-threshold of their character class are marked.  Strings on the allow-list
-(identifiers, placeholders) are left alone.
+threshold of their character class are marked.  Identifiers and placeholders on the
+allow-list are cut out first, and what is left on either side is judged by itself.
+
+A slash can be part of a base64 key or part a path.  Words at either end of a string with
+slashes are path; the rest is one string if its letters and digits are mixed as in a
+key, and otherwise each part of the path is judged by itself.
 
 Positions are code points, ends exclusive.  A null text is read as empty.
 """
@@ -13,6 +17,7 @@ Positions are code points, ends exclusive.  A null text is read as empty.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log2
 
 import pyarrow as pa
@@ -43,9 +48,13 @@ THRESHOLDS = {
     frozenset({"lower", "upper", "digit"}): 3.7,
 }
 ALLOWED = re.compile(
-    r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}|.*(?:example|placeholder|your[_-]).*|(?:[^/]*/){3,}.*",
+    r"(?<![0-9a-z])[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}(?![0-9a-z])"
+    r"|(?-i:(?<![0-9A-Za-z+/])[0-9A-Za-z+/]*EXAMPLE(?:KEY)?(?![0-9A-Za-z+/]))"  # as sample keys end
+    r"|(?<![0-9a-z+])[0-9a-z+]*(?:example|placeholder)[0-9a-z+]*|your[_-]",
     re.IGNORECASE,
 )
+PATH_WORD = re.compile(r"(?:[A-Za-z]?[a-z_-]{2,}|v[0-9]+|[0-9]{2,})?")
+SWITCH = re.compile(r"(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[0-9]|(?<=[0-9])[A-Za-z]")
 _SHARE = [0.0] + [n * log2(n) / WINDOW for n in range(1, WINDOW + 1)]
 _CLASS = {c: "digit" if c.isdigit() else "lower" if c.islower() else "upper" for c in map(chr, range(128)) if c.isalnum()}
 
@@ -73,6 +82,28 @@ def random_looking(value: str) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def made_of_words(value: str) -> bool:
+    """Whether letters and digits seldom follow each other as they do in keys; capitals may start words."""
+    return len(SWITCH.findall(value)) <= max(1, len(value) // 8)
+
+
+def judged_parts(value: str, allowed: re.Pattern = ALLOWED) -> Iterator[tuple[int, int]]:
+    """The stretches of a candidate that are judged by themselves."""
+    start, end = 0, len(value)
+    while (slash := value.find("/", start)) >= 0 and PATH_WORD.fullmatch(value, start, slash):
+        start = slash + 1
+    while (slash := value.rfind("/", start, end)) >= 0 and PATH_WORD.fullmatch(value, slash + 1, end):
+        end = slash
+    cuts = [start, *(start + edge for m in allowed.finditer(value[start:end]) for edge in m.span()), end]
+    for i, j in zip(cuts[::2], cuts[1::2], strict=True):
+        if (i, j) == (0, len(value)) and "/" not in value:
+            yield i, j
+        elif not made_of_words(value[i:j]):
+            yield i, j
+        else:
+            yield from (m.span() for m in re.compile("[^/]+").finditer(value, i, j) if not made_of_words(m[0]))
+
+
 def find_secrets(text: str, allowed: re.Pattern = ALLOWED) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind.
 
@@ -87,10 +118,13 @@ def find_secrets(text: str, allowed: re.Pattern = ALLOWED) -> list[tuple[str, in
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
     known = list(found)
     for m in CANDIDATE.finditer(text):
-        if (span := random_looking(m[0])) and not allowed.fullmatch(m[0]):
-            start, end = m.start() + span[0], m.start() + span[1]
-            if not any(s < end and start < e for _, s, e in known):
-                found.append(("entropy", start, end))
+        if not random_looking(m[0]):
+            continue
+        for i, j in judged_parts(m[0], allowed):
+            if span := random_looking(m[0][i:j]):
+                start, end = m.start() + i + span[0], m.start() + i + span[1]
+                if not any(s < end and start < e for _, s, e in known):
+                    found.append(("entropy", start, end))
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
