@@ -104,10 +104,22 @@ def judged_parts(value: str, allowed: re.Pattern = ALLOWED) -> Iterator[tuple[in
             yield from (m.span() for m in re.compile("[^/]+").finditer(value, i, j) if not made_of_words(m[0]))
 
 
+def uncovered(start: int, end: int, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """The parts of a stretch outside all known spans, which come by their starts."""
+    for _, s, e in known:
+        if s < end and start < e:
+            if start < s:
+                yield start, s
+            start = e
+    if start < end:
+        yield start, end
+
+
 def find_secrets(text: str, allowed: re.Pattern = ALLOWED) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind.
 
-    Random-looking strings are reported only where no known form lies.
+    Of random-looking strings, the parts where no known form lies are reported; a word
+    that only leads up to a known form, such as the name of a hash, is not.
     """
     found = []
     small = text.lower()
@@ -116,15 +128,15 @@ def find_secrets(text: str, allowed: re.Pattern = ALLOWED) -> list[tuple[str, in
     if "AKIA" in text:
         found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= LEAST_ACCESS_KEY]
     found += [("hex", *m.span()) for m in HEXADECIMAL.finditer(text)]
-    known = list(found)
+    known = sorted(found, key=lambda x: x[1])
     for m in CANDIDATE.finditer(text):
         if not random_looking(m[0]):
             continue
         for i, j in judged_parts(m[0], allowed):
             if span := random_looking(m[0][i:j]):
                 start, end = m.start() + i + span[0], m.start() + i + span[1]
-                if not any(s < end and start < e for _, s, e in known):
-                    found.append(("entropy", start, end))
+                rest = list(uncovered(start, end, known))
+                found += [("entropy", s, e) for s, e in rest if rest == [(start, end)] or not made_of_words(text[s:e])]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 
