@@ -173,7 +173,13 @@ def near_duplicates(
 
 
 def one_per_component(docs: DataFrame, id_col="doc_id", text_col="text", **options) -> DataFrame:
-    """``docs`` without the documents whose component has a smaller id; documents without an id stay."""
-    found = near_duplicates(docs, id_col, text_col, **options)
-    copies = found.where(F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_copy"))
-    return docs.join(copies, docs[id_col] == copies["_copy"], "left_anti")
+    """One row of ``docs`` for each component: that of the smallest id, or of none if no row has one.
+
+    Ids can be null or repeat, so rows are told apart by a number that is stored with them.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc")))
+    named = rows.select("row", F.col("doc")[id_col].alias("id"))
+    found = near_duplicates(rows.select("row", F.col("doc")[text_col].alias("text")), "row", "text", **options)
+    order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")
+    first = found.join(named, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("doc.*")
