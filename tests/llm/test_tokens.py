@@ -125,3 +125,15 @@ def test_bytes_and_symbols_fall_outside_the_bands(spark, documents):
     every = documents.select("doc_id", "text", "lang").union(odd)
     kept = {r.doc_id: r.kept for r in fertility.judge_documents(every, PieceVocabulary.from_file(path("piece_bpe_32k.model"))).collect()}
     assert not kept[900] and not kept[901] and kept[600]
+
+
+def test_long_documents_may_differ_as_documents_do(spark):
+    pieces, draw = PieceVocabulary.from_file(path("piece_bpe_32k.model")), random.Random(7)
+    words = [w[1:] for w in map(pieces._pieces.id_to_piece, range(20_000)) if w[0] == "\u2581" and w[1:].isascii() and w[1:].isalpha()]
+    short, long = [w for w in words if len(w) == 3], [w for w in words if len(w) == 8]
+    rows = []
+    for i in range(120):  # each document has its own share of long words
+        share, n = min(0.9, max(0.1, draw.gauss(0.5, 0.1))), 20_000 if i % 10 == 0 else 300
+        rows.append((i, " ".join(draw.choice(long if draw.random() < share else short) for _ in range(n)), "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.kept for r in fertility.judge_documents(docs, pieces).collect())

@@ -9,8 +9,10 @@ are bytes of unknown characters, and the entropy of the tokens.
 A vocabulary serves scripts and languages unequally, so there are two kinds of bands.
 Each script has fixed, wide limits that no ordinary text of it comes near.  Each
 language also has a band for characters per token, learned from all its documents: the
-median, less six robust deviations.  A mean over n tokens scatters with 1 / sqrt(n),
-so the band narrows for longer texts.
+median, less six robust deviations.  Two things make up a deviation.  A mean over n tokens
+scatters with 1 / sqrt(n), by a noise that shows in how the words of one document
+differ.  Documents also differ by topic and style, however long they are.  So the band
+narrows for longer texts, but never below the normal difference between documents.
 
 Defined results: a null or empty text has no words and fails the base rules, as does
 every text of fewer than 50 words.  Documents of no stated language share a band.
@@ -49,7 +51,8 @@ OTHER_BAND = (0.25, 1.0, 2.0)  # scripts the vocabulary mostly spells in bytes
 NO_LETTERS_BAND = (0.8, 0.20, 2.0)
 
 BAND_WIDTH = 6.0  # robust standard deviations
-LEAST_SPREAD = 0.5  # of characters per token, over one token; for languages of few documents
+LEAST_NOISE = 0.5  # of characters per token, over one token; for languages of few documents
+LEAST_BETWEEN = 0.02  # between documents, as a share of the median; for the same
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 MEASURES = "script string, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
@@ -102,8 +105,18 @@ def measure(ids: np.ndarray, word_chars: int, is_byte: np.ndarray) -> tuple[floa
     return word_chars / len(ids), float(is_byte[ids].mean()), float(-(share * np.log2(share)).sum()) + 0.0
 
 
+def sampling_noise(ids: np.ndarray, pieces: PieceVocabulary) -> float:
+    """The standard deviation of characters per token over one token, from the differences between words."""
+    if not len(ids):
+        return 0.0
+    chars = pieces.n_chars[ids]
+    starts = np.flatnonzero(pieces.starts_word[ids])
+    apart = np.add.reduceat(chars - chars.mean(), starts if len(starts) and not starts[0] else np.append(0, starts))
+    return float(np.sqrt((apart**2).sum() / len(ids)))
+
+
 def measure_documents(docs: DataFrame, vocabulary: PieceVocabulary, id_col, text_col, group_col) -> DataFrame:
-    """One row per document: the counts, the measures, ``base_failed`` and ``in_script_band``."""
+    """One row per document: the counts, the measures, ``base_failed``, ``in_script_band`` and ``_noise``."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -115,14 +128,16 @@ def measure_documents(docs: DataFrame, vocabulary: PieceVocabulary, id_col, text
             n, repeats = len(words), repeated_words(words)
             chars = len(text) - sum(map(text.count, WHITE))
             script = main_script(text)
-            values = measure(np.frombuffer(ids, np.int32), chars, pieces.is_byte)
+            tokens = np.frombuffer(ids, np.int32)
+            values = measure(tokens, chars, pieces.is_byte)
             failed = n < MIN_WORDS or repeats > MAX_REPEATED * n
             counts = (n, chars, sum(map(text.count, SYMBOLS)), repeated_lines(text.encode()), repeats)
-            rows.append((*counts, script, len(ids) // 4, *values, failed, within_band(script, *values)))
+            verdicts = failed, within_band(script, *values), sampling_noise(tokens, pieces)
+            rows.append((*counts, script, len(tokens), *values, *verdicts))
         columns = zip(zip(*rows, strict=True), types, strict=True)
         return pa.RecordBatch.from_arrays([*batch.columns[:2], *(pa.array(c, t) for c, t in columns)], names=names)
 
-    result = f"{COUNTS}, {MEASURES}, base_failed boolean, in_script_band boolean"
+    result = f"{COUNTS}, {MEASURES}, base_failed boolean, in_script_band boolean, _noise double"
     arrow = {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "boolean": pa.bool_()}
     types = [arrow[column.split()[1]] for column in result.split(", ")]
     names = ["_id", "_group", *(column.split()[0] for column in result.split(", "))]
@@ -140,22 +155,26 @@ def judge_documents(
     """
     measured = stored(measure_documents(docs, vocabulary, id_col, text_col, group_col))
     sound = measured.where("not base_failed")
-    centre = sound.groupBy(F.col("_group").alias("_of")).agg(F.percentile_approx("chars_per_token", 0.5, 1000).alias("_centre"))
-    away = (F.col("chars_per_token") - F.col("_centre")) * F.sqrt("n_tokens")
+    middle = {"_centre": "chars_per_token", "_usual_noise": "_noise"}
+    centre = sound.groupBy(F.col("_group").alias("_of")).agg(*(F.percentile_approx(c, 0.5, 1000).alias(n) for n, c in middle.items()))
+    away = F.col("chars_per_token") - F.col("_centre")
+    by_chance = F.pow(F.greatest("_usual_noise", F.lit(LEAST_NOISE)), 2) / F.col("n_tokens")
 
     def beside(rows: DataFrame, bands: DataFrame) -> DataFrame:
         return rows.join(bands, rows["_group"].eqNullSafe(bands["_of"]), "left").drop("_of")
 
+    # the squared median deviation is 1 / 1.4826 ** 2 of the variance, which is that between documents and that by chance
+    between = F.percentile_approx(1.4826**2 * away * away - by_chance, 0.5, 1000)
     spread = (
         beside(sound, centre)
-        .groupBy(F.col("_group").alias("_of"), "_centre")
-        .agg(F.greatest(1.4826 * F.percentile_approx(F.abs(away), 0.5, 1000), F.lit(LEAST_SPREAD)).alias("_spread"))
+        .groupBy(F.col("_group").alias("_of"), "_centre", "_usual_noise")
+        .agg(F.greatest(between, F.pow(LEAST_BETWEEN * F.col("_centre"), 2)).alias("_between"))
     )
-    score = F.coalesce(away / F.col("_spread"), F.lit(0.0))
+    score = F.coalesce(away / F.sqrt(F.col("_between") + by_chance), F.lit(0.0))
     return (
         beside(measured, spread)
         .withColumn("fertility_score", score)
         .withColumn("kept", ~F.col("base_failed") & F.col("in_script_band") & (F.col("fertility_score") >= -BAND_WIDTH))
-        .drop("_group", "_centre", "_spread")
+        .drop("_group", "_centre", "_noise", "_usual_noise", "_between")
         .withColumnRenamed("_id", id_col)
     )

@@ -104,6 +104,13 @@ class PieceVocabulary(WordEncoder):
         self._pieces = SentencePieceProcessor(model_proto=self.model)
         size = self._pieces.get_piece_size()
         self.is_byte = np.array([self._pieces.is_byte(i) for i in range(size)], bool)
+        names = [self._pieces.id_to_piece(i) for i in range(size)]
+        self.starts_word = np.array([name.startswith("\u2581") for name in names], bool)
+        # a character spelled in bytes counts at its first byte
+        self.n_chars = np.array(
+            [not 0x80 <= int(n[3:5], 16) < 0xC0 if b else len(n.lstrip("\u2581")) for n, b in zip(names, self.is_byte, strict=True)],
+            np.int64,
+        )
 
     def _encode(self, words):
         return self._pieces.encode([w.decode() for w in words], num_threads=1)
