@@ -137,3 +137,11 @@ def test_long_documents_may_differ_as_documents_do(spark):
         rows.append((i, " ".join(draw.choice(long if draw.random() < share else short) for _ in range(n)), "en"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert all(r.kept for r in fertility.judge_documents(docs, pieces).collect())
+
+
+def test_text_spelled_in_four_byte_characters_is_kept(spark):
+    draw = random.Random(8)
+    letters = [chr(c) for c in range(0x1E922, 0x1E944)]  # Adlam
+    rows = [(i, " ".join("".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(200)), "ff") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.kept for r in fertility.judge_documents(docs, PieceVocabulary.from_file(path("piece_bpe_32k.model"))).collect())

@@ -47,7 +47,8 @@ BANDS = {
     "KATAKANA": (0.4, 0.70, 2.5),
     "HANGUL": (0.3, 0.90, 2.5),
 }
-OTHER_BAND = (0.25, 1.0, 2.0)  # scripts the vocabulary mostly spells in bytes
+# Scripts the vocabulary mostly spells in bytes: a word of one four-byte character takes five tokens.
+OTHER_BAND = (0.19, 1.0, 2.0)
 NO_LETTERS_BAND = (0.8, 0.20, 2.0)
 
 BAND_WIDTH = 6.0  # robust standard deviations
