@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.llm import bpe, fertility, katz, language, mixing, neighbours, planes, repeats, secrets, simhash
+from viewrank.llm import (
+    bpe, fertility, katz, language, mixing, neighbours, packing, phrases, planes, repeats, search, secrets, simhash
+)
 from viewrank.llm.storage import shared_folder
 from viewrank.llm.vocabularies import PieceVocabulary, SpacelessBpe
 from viewrank.sources.tables import read_table
@@ -109,3 +111,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 nearest other vectors, by cosine, of every fiftieth vector."""
     vectors = read_table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark text best."""
+    return search.search(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Per piece of a document: where it lies in which training sequence, and a checksum of its ids."""
+    coder = SpacelessBpe.from_file(vocabulary_file("word_bpe_49k.json"))
+    packed = packing.pack_documents(read_table(spark, folder, DOCUMENTS), coder, 1)
+    return packed.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words keep together most."""
+    return phrases.mine_phrases(read_table(spark, folder, DOCUMENTS))

@@ -8,6 +8,7 @@ most of the work: running text repeats its words.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Sequence
 
@@ -40,16 +41,27 @@ class WordEncoder:
     def encode_words(self, texts: list[list]) -> list[bytes]:
         """For each text, given as its words, the ids of all its words."""
         known = self._known
-        new = list(set().union(*texts).difference(known))
+        rows = [list(map(known.get, words)) for words in texts]
+        gaps = [[at for at, ids in enumerate(row) if ids is None] if None in row else () for row in rows]
+        new = list({words[at] for words, places in zip(texts, gaps, strict=True) for at in places})
         for i in range(0, len(new), SLICE):
-            part = new[i : i + SLICE]
-            for word, ids in zip(part, self._encode(part), strict=True):
-                known[word] = array("i", ids).tobytes()
-        out = [b"".join(map(known.__getitem__, words)) for words in texts]
+            self._learn(new[i : i + SLICE])
+        for words, row, places in zip(texts, rows, gaps, strict=True):
+            for at in places:
+                row[at] = known[words[at]]
         if len(known) > CACHED_WORDS:  # forget the words met last, which are the rarer ones
             for _ in range(len(known) - CACHED_WORDS // 2):
                 known.popitem()
-        return out
+        return [b"".join(row) for row in rows]
+
+    def _learn(self, words: list) -> None:
+        for word, ids in zip(words, self._encode(words), strict=True):
+            self._known[word] = array("i", ids).tobytes()
+
+
+# What a spaceless tokenizer never joins: runs of letters, single digits and runs of signs.  Only texts
+# of these characters are cut here; apostrophes and "<" can start contractions and special tokens.
+_PARTS = r"[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:;=>?@\[-`{-~]+"
 
 
 class SpacelessBpe(WordEncoder):
@@ -69,6 +81,21 @@ class SpacelessBpe(WordEncoder):
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         [self._gap] = self._tokenizer.encode("\0", add_special_tokens=False).ids
+        self._merge = self._tokenizer.model.tokenize
+        self._parts, self._plain = re.compile(_PARTS), re.compile(f"(?:{_PARTS})+")
+
+    def _learn(self, words):
+        """Words of plain letters and signs are put together from their parts, of which there are far fewer."""
+        known = self._known
+        plain = [word for word in words if self._plain.fullmatch(word.lower())]
+        parts = [self._parts.findall(word.lower()) for word in plain]
+        others = set(words).difference(plain)
+        new = set().union(*parts).difference(known)
+        letters = {part for part in new if part.isascii() and part.isalpha()}  # these need the merges alone
+        for part in letters:
+            known[part] = array("i", [token.id for token in self._merge(part)]).tobytes()
+        super()._learn([*others, *(new - letters)])
+        known.update(zip(plain, [b"".join(map(known.__getitem__, p)) for p in parts], strict=True))
 
     def _encode(self, words):
         """Ids of each word; many words go as one text, with a null character between them to tell them apart."""
@@ -86,7 +113,12 @@ class SpacelessBpe(WordEncoder):
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts, as the library gives them."""
-        return self.encode_words([[w for w in t.replace("\n", " ").split(" ") if w] for t in texts])
+        return self.encode_words([t.split() if _no_separators(t) else [w for w in t.split(" ") if w] for t in texts])
+
+
+def _no_separators(text: str) -> bool:
+    """Whether white space is the same to ``str.split`` and to a tokenizer."""
+    return not any(mark in text for mark in "\x1c\x1d\x1e\x1f")
 
 
 class PieceVocabulary(WordEncoder):
