@@ -55,10 +55,11 @@ def test_matches_plain_counting(spark, monkeypatch):
 
 
 def test_stripes_with_few_and_many_distinct_words():
-    docs = [("aa", [[b"a", b"b", b"c", b"a", b"b"], [b"b"], [b"a", b"b"]])]
+    chunk = phrases.StripeBuilder()
+    chunk.add("aa", b"A b c a b. b, a b")
     ids = {phrases.word_id("aa", w.encode()): w for w in "abc"} | {phrases.NO_WORD: ""}
     for code_bits in (63, 3):
-        columns = [c.tolist() for c in phrases.stripes_of(docs, code_bits)]
+        columns = [c.tolist() for c in chunk.stripes(code_bits)]
         found = {tuple(ids[w] for w in row[:3]): row[3] for row in zip(*columns, strict=True)}
         assert found == {("a", "b", "c"): 1, ("b", "c", "a"): 1, ("c", "a", "b"): 1, ("a", "b", ""): 2}
 

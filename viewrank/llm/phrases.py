@@ -22,6 +22,7 @@ Defined results: a null text is read as empty; documents of no language share th
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -42,7 +43,7 @@ NO_LANGUAGE = "und"
 HOT_SHARE = 1000  # a word is hot if it makes up a thousandth of all words
 CHUNK_WORDS = 1_500_000
 BUCKET_WORDS = 1_000_000
-COUNTED_WORDS = 400_000  # distinct words a task counts before it passes them on
+COUNTED_WORDS = 300_000  # distinct words a task counts before it passes them on
 NO_WORD = 0  # stands for the end of a piece
 
 _MARKS = b".,;:!?\n\v\f\r"
@@ -80,7 +81,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found[lang].update(text.as_py().translate(_PLAIN).split())
-                if len(found[lang]) > COUNTED_WORDS:
+                if sum(map(len, found.values())) > COUNTED_WORDS:
                     yield from flush()
         yield from flush()
 
@@ -92,32 +93,40 @@ def word_id(lang: str, word: bytes) -> int:
     return xxhash.xxh64_intdigest(lang.encode() + b"\t" + word, 42)
 
 
-def stripes_of(documents: list[tuple[str, list[list[bytes]]]], code_bits: int = 63) -> tuple[np.ndarray, ...]:
-    """Each pair of words in ``documents`` (language, pieces) and each word after it, with its count.
+class StripeBuilder:
+    """The stripes of a chunk of documents; words are numbered as they come, which keeps them small."""
 
-    Columns: first word, second word, next word (``NO_WORD`` at the end of a piece), count; sorted by pair.
-    """
-    places: dict[str, dict[bytes, int]] = defaultdict(dict)
-    ids, tokens = [NO_WORD], []
-    for lang, pieces in documents:
-        known = places[lang]
-        for piece in pieces:
-            for word in piece:
-                if word not in known:
-                    known[word] = len(ids)
-                    ids.append(word_id(lang, word))
-            tokens.extend(map(known.__getitem__, piece))
-            tokens.append(0)
-    at = np.array([*tokens, 0, 0], np.int64)
-    here = np.flatnonzero((at[:-2] > 0) & (at[1:-1] > 0))
-    bits, names = len(ids).bit_length(), np.array(ids, np.uint64)
-    mask = (1 << bits) - 1
-    pairs, codes = (at[here] << bits) | at[here + 1], None
-    if 3 * bits > code_bits:  # one very long text can hold that many words: number its pairs first
-        pairs, codes = np.unique(pairs, return_inverse=True)
-    codes, counts = np.unique(((pairs if codes is None else codes) << bits) | at[here + 2], return_counts=True)
-    pair = codes >> bits if 3 * bits <= code_bits else pairs[codes >> bits]
-    return names[pair >> bits], names[pair & mask], names[codes & mask], counts.astype(np.uint32)
+    def __init__(self):
+        self._places: dict[str, dict[bytes, int]] = defaultdict(dict)
+        self._ids, self._tokens = [NO_WORD], array("q")
+
+    def __len__(self) -> int:
+        return len(self._tokens)
+
+    def add(self, lang: str, text: bytes) -> None:
+        known = self._places[lang]
+        for words in pieces_of(text):
+            for word in set(words).difference(known):
+                known[word] = len(self._ids)
+                self._ids.append(word_id(lang, word))
+            self._tokens.extend(map(known.__getitem__, words))
+            self._tokens.append(0)
+
+    def stripes(self, code_bits: int = 63) -> tuple[np.ndarray, ...]:
+        """Each pair of words and each word after it, with its count.
+
+        Columns: first word, second word, next word (``NO_WORD`` at the end of a piece), count; sorted by pair.
+        """
+        at = np.r_[np.array(self._tokens, np.int64), 0, 0]
+        here = np.flatnonzero((at[:-2] > 0) & (at[1:-1] > 0))
+        bits, names = len(self._ids).bit_length(), np.array(self._ids, np.uint64)
+        mask = (1 << bits) - 1
+        codes = pairs = (at[here] << bits) | at[here + 1]
+        if 3 * bits > code_bits:  # one very long text can hold that many words: its pairs are numbered first
+            pairs, codes = np.unique(pairs, return_inverse=True)
+        codes, counts = np.unique((codes << bits) | at[here + 2], return_counts=True)
+        pair = pairs[codes >> bits] if 3 * bits > code_bits else codes >> bits
+        return names[pair >> bits], names[pair & mask], names[codes & mask], counts.astype(np.uint32)
 
 
 def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -131,8 +140,8 @@ def _hot(first: np.ndarray, second: np.ndarray, hot: np.ndarray) -> np.ndarray:
 def send_stripes(texts: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
     """The stripes of chunks of documents, one row per chunk and bucket."""
 
-    def send(documents: list) -> pa.Table:
-        first, second, following, counts = stripes_of(documents)
+    def send(chunk: StripeBuilder) -> pa.Table:
+        first, second, following, counts = chunk.stripes()
         keys = _pair_keys(first, second)
         new = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
         spread = _hot(first, second, hot)
@@ -150,17 +159,15 @@ def send_stripes(texts: DataFrame, buckets: int, hot: np.ndarray) -> DataFrame:
         return table(STRIPES, rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        chunk = StripeBuilder()
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                pieces = pieces_of(text.as_py())
-                waiting.append((lang, pieces))
-                size += sum(map(len, pieces))
-                if size >= CHUNK_WORDS:
-                    yield from send(waiting).to_batches()
-                    waiting, size = [], 0
-        if size:
-            yield from send(waiting).to_batches()
+                chunk.add(lang, text.as_py())
+                if len(chunk) >= CHUNK_WORDS:
+                    yield from send(chunk).to_batches()
+                    chunk = StripeBuilder()
+        if len(chunk):
+            yield from send(chunk).to_batches()
 
     return texts.mapInArrow(run, ddl(STRIPES))
 
