@@ -7,8 +7,9 @@ import random
 import numpy as np
 import pytest
 
-from tests.llm.conftest import texts_by_id
+from tests.llm.conftest import sentence, texts_by_id
 from viewrank.llm import repeats
+from viewrank.llm.exchange import by_bucket
 
 
 def plain(texts):
@@ -55,5 +56,13 @@ def test_suffixes_are_sorted_within_their_groups():
         assert order[inside].tolist() == expected
 
 
+def test_runs_spread_evenly_over_buckets():
+    draw = random.Random(3)
+    text = np.frombuffer(sentence(draw, "aa", 60_000).encode(), np.uint8)
+    keys = np.sort(repeats.runs_of(text, np.array([len(text)]))[3])
+    sizes = [at.stop - at.start for _, at in by_bucket(keys, 38)]
+    assert len(sizes) == 38 and max(sizes) <= 3 * len(keys) / 38
+
+
 def test_nothing_to_cut(no_documents):
     assert repeats.without_repeats(no_documents).count() == 0

@@ -13,8 +13,8 @@ that turn out equal are next to each other, and are verified byte by byte.
 in it, so equal strings are filed alike.  Neighbouring strings mostly share their
 anchor and travel as one run.
 
-1. Runs send the hash of their anchor and a digest of their text to buckets.  A run
-   whose whole text was filed before is removed at once; one whose anchor stands in no
+1. Runs send the hash of their anchor and a digest of their text to buckets, equal ones once
+   per chunk.  A run whose whole text was filed before is removed at once; one whose anchor stands in no
    other text is left alone.  This settles nearly everything.
 2. The text of the other runs goes to buckets, which sort its suffixes and return
    the later copies.  An anchor found in more than ``CROWDED`` different texts is split: its strings
@@ -169,8 +169,9 @@ def runs_of(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
             value = (total[last + LENGTH] - total[first]) % np.uint64(prime) * powers[size - 1 - first] % np.uint64(prime)
             digest = (digest << np.uint64(31)) | value
         here = anchor[first]
+        # an anchor's hash is the smallest of many: hashed again, anchors spread evenly over buckets
         digest = mixed(digest * BASE + (here - first).astype(np.uint64) * np.uint64(512) + (last - first).astype(np.uint64))
-        found.append((first + offset, last + offset, here + offset, grams[here], digest))
+        found.append((first + offset, last + offset, here + offset, mixed(grams[here]), digest))
     if not found:
         return (*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2)
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
@@ -219,9 +220,12 @@ class Texts:
         self.ends = np.cumsum(row["lengths"])
         self.lengths = np.array(row["lengths"])
         runs = runs_of(self.text, self.ends)
-        order = np.argsort(runs[3], kind="stable")
+        doc = np.searchsorted(self.ends, runs[0], "right")
+        order = np.lexsort((runs[0], self.doc_ids[doc], runs[4], runs[3]))
         self.first, self.last, self.anchor, self.keys, self.digests = (r[order] for r in runs)
-        self.doc = np.searchsorted(self.ends, self.first, "right")
+        self.doc = doc[order]
+        # the earliest run of each text speaks for the others, which are copies of it
+        self.lead = np.r_[True, (self.keys[1:] != self.keys[:-1]) | (self.digests[1:] != self.digests[:-1])][: len(order)]
 
 
 def file_runs(chunks: DataFrame, buckets: int) -> DataFrame:
@@ -231,10 +235,8 @@ def file_runs(chunks: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 t = Texts(batch.slice(i, 1).to_pylist()[0])
-                ids, starts = t.doc_ids[t.doc], t.first.astype(np.uint32)
-                rows = [
-                    (b, t.number, *(c[at].tobytes() for c in (t.keys, t.digests, ids, starts))) for b, at in by_bucket(t.keys, buckets)
-                ]
+                columns = [c[t.lead] for c in (t.keys, t.digests, t.doc_ids[t.doc], t.first.astype(np.uint32))]
+                rows = [(b, t.number, *(c[at].tobytes() for c in columns)) for b, at in by_bucket(columns[0], buckets)]
                 yield from table(FILED, rows).to_batches()
 
     def judge(rows: pa.Table) -> pa.Table:
@@ -277,7 +279,9 @@ def settle(chunks: DataFrame, verdicts: DataFrame, buckets: int, digest: bool) -
 
     def part(rows: pa.Table, replies: pa.Table) -> pa.Table:
         t = Texts(rows.to_pylist()[0])
-        verdict = joined(replies.sort_by("bucket")["verdicts"], np.uint8) if replies.num_rows else np.zeros(0, np.uint8)
+        verdict = np.full(len(t.first), COPY, np.uint8)
+        if replies.num_rows:
+            verdict[t.lead] = joined(replies.sort_by("bucket")["verdicts"], np.uint8)
         copies, crowded = verdict == COPY, np.flatnonzero(verdict == SPLIT)
         gone = [_spread(t.first[copies], t.last[copies] - t.first[copies] + 1)]
         # strings around a crowded anchor travel alone, each once
