@@ -118,8 +118,8 @@ class MergeAutomaton:
         ids = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
         single = [i for token, i in vocabulary.items() if len(token) == 1]
         state[single] = column[single] = 0
-        arcs = np.zeros((1024, 1024), bool)
-        arcs[0, 0] = True
+        arcs = np.zeros((1024, 128), np.uint8)  # eight columns to a byte, the first in its highest bit
+        arcs[0, 0] = 128
         users = [[len(single)], [len(single)]]  # tokens per state, and per column
 
         def own(kind: int, token: int) -> int:
@@ -130,10 +130,11 @@ class MergeAutomaton:
             if users[kind][old] == 1:
                 return old
             new = len(users[kind])
-            if new == arcs.shape[kind]:
+            if new == (arcs.shape[0], 8 * arcs.shape[1])[kind]:
                 arcs = np.concatenate([arcs, np.zeros_like(arcs)], axis=kind)
             if kind:
-                arcs[:, new] = arcs[:, old]
+                there = (arcs[:, old >> 3] & (128 >> (old & 7))) != 0
+                arcs[there, new >> 3] |= 128 >> (new & 7)
             else:
                 arcs[new] = arcs[old]
             users[kind][old] -= 1
@@ -147,12 +148,12 @@ class MergeAutomaton:
                 state[c] = state[b]  # what may follow b may follow c
                 users[0][state[b]] += 1
             row, col = own(0, a), own(1, b)
-            arcs[row, col] = False
+            arcs[row, col >> 3] &= 255 - (128 >> (col & 7))
             if first_way:
                 column[c] = column[a]  # c may stand where a may
                 users[1][column[a]] += 1
 
-        packed = np.packbits(arcs[: len(users[0]), : len(users[1])], axis=1)
+        packed = arcs[: len(users[0]), : (len(users[1]) + 7) >> 3].copy()
         to_byte = byte_of_character()
         labels = [b""] * size
         for token, i in vocabulary.items():
