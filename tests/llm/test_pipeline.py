@@ -34,6 +34,14 @@ def test_stages(spark, documents):
     assert max(collections.Counter(r.doc_id for r in docs.collect()).values()) <= 2 and docs.columns == ["doc_id", "ids"]
 
 
+def test_rows_of_equal_or_no_id_are_judged_apart(spark, documents):
+    [long_text] = [r.text for r in documents.where("doc_id = 600").collect()]
+    rows = [(None, long_text), (None, "too short"), (1, long_text[:2000]), (1, None), (2, ""), (3, " \n"), (None, None)]
+    docs = spark.createDataFrame([(i, text, "aa") for i, text in rows], "doc_id long, text string, lang string").repartition(3)
+    kept = corpus_pipeline.keep_sound_text(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, long_text), (1, long_text[:2000])} and len(kept) == 2
+
+
 def test_whole_run(spark, tables_root):
     rows = corpus_pipeline.run(spark, os.path.join(tables_root, "sf0.001")).collect()
     assert rows and all(r.ids for r in rows)

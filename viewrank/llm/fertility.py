@@ -159,7 +159,7 @@ def judge_documents(
     middle = {"_centre": "chars_per_token", "_usual_noise": "_noise"}
     centre = sound.groupBy(F.col("_group").alias("_of")).agg(*(F.percentile_approx(c, 0.5, 1000).alias(n) for n, c in middle.items()))
     away = F.col("chars_per_token") - F.col("_centre")
-    by_chance = F.pow(F.greatest("_usual_noise", F.lit(LEAST_NOISE)), 2) / F.col("n_tokens")
+    by_chance = F.pow(F.greatest("_usual_noise", F.lit(LEAST_NOISE)), 2) / F.greatest("n_tokens", F.lit(1))
 
     def beside(rows: DataFrame, bands: DataFrame) -> DataFrame:
         return rows.join(bands, rows["_group"].eqNullSafe(bands["_of"]), "left").drop("_of")

@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.llm.components import connected_components
-from viewrank.llm.storage import map_batches, stored
+from viewrank.llm.storage import map_batches, numbered, stored
 
 SHINGLE, MAX_BITS, HASH_SEED = 3, 3, 42
 PIVOTS = [xxhash.xxh64_intdigest(f"pivot {i}") for i in range(12)]
@@ -177,7 +177,7 @@ def one_per_component(docs: DataFrame, id_col="doc_id", text_col="text", **optio
 
     Ids can be null or repeat, so rows are told apart by a number that is stored with them.
     """
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("doc")))
+    rows = numbered(docs)
     named = rows.select("row", F.col("doc")[id_col].alias("id"))
     found = near_duplicates(rows.select("row", F.col("doc")[text_col].alias("text")), "row", "text", **options)
     order = F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")

@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_ROWS = 1000  # rows a Python step works on at once, which bounds its memory
@@ -35,6 +36,12 @@ def stored(df: DataFrame, codec: str = "zstd") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``row, doc``: the rows of ``df`` as structs, with a number that tells them apart also where ids repeat or are null."""
+    row = F.monotonically_increasing_id().alias("row")
+    return stored(df.select(row, F.struct(*(df[f"`{c}`"] for c in df.columns)).alias("doc")))
+
+
 def map_batches(
     df: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType
 ) -> DataFrame:
