@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from viewrank.llm import bpe, fertility, mixing, secrets, simhash
 from viewrank.llm.jobs import DOCUMENTS, vocabulary_file
-from viewrank.llm.storage import stored
+from viewrank.llm.storage import numbered, stored
 from viewrank.llm.vocabularies import PieceVocabulary
 from viewrank.sources.tables import read_table
 
@@ -20,8 +20,9 @@ from viewrank.sources.tables import read_table
 def keep_sound_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are short, repetitive or outside their tokenizer-fertility bands."""
     pieces = PieceVocabulary.from_file(vocabulary_file("piece_bpe_32k.model"))
-    rejected = fertility.judge_documents(docs, pieces).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    judged = fertility.judge_documents(rows.select("row", "doc.text", "doc.lang"), pieces, id_col="row")
+    return rows.join(judged.where("kept").select("row"), "row", "left_semi").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
