@@ -12,6 +12,7 @@ import pytest
 from tests.conftest import multiset
 from viewrank.jobs import pipeline
 from viewrank.plans import store
+from viewrank.sources.filesystems import Storage
 from viewrank.sources.listing import report_files, written_hours
 from viewrank.sources.staging import stage_files
 from viewrank.sources.text import read_hourly_dumps, read_report_lines, read_reports
@@ -324,9 +325,9 @@ def test_a_short_download_is_not_kept(workdir, monkeypatch):
     class Short(io.BytesIO):
         length = 1000
 
-    monkeypatch.setattr(staging, "_open_source", lambda url: Short(b"x" * 300))
+    monkeypatch.setattr(staging, "_open_source", lambda url, storage: Short(b"x" * 300))
     with pytest.raises(OSError, match="300 of 1000"):
-        staging._copy_one("https://example.org/a.gz", workdir)
+        staging._copy_one("https://example.org/a.gz", workdir, Storage())
     assert os.listdir(workdir) == []
 
 

@@ -14,8 +14,14 @@ from viewrank.jobs import warehouse
 TABLES = ["page_views", "dump_lines", "blocked_pages", "run_requests", "output_listing", "prior_reports"]
 
 
+def _value(v):
+    if isinstance(v, list):
+        return tuple(v)
+    return round(v, 9) if isinstance(v, float) and not math.isnan(v) else v
+
+
 def _rows(rows):
-    return multiset(tuple(round(v, 9) if isinstance(v, float) and not math.isnan(v) else v for v in r) for r in rows)
+    return multiset(tuple(map(_value, r)) for r in rows)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank.functions.hours import dump_file_name, parse_hour_key
-from viewrank.operators import trends
+from viewrank.operators import daily, titles, trends
 from viewrank.operators.exclusion import exclude_blocked
 from viewrank.operators.ranking import number_rows, sort_positions, top_n, top_pages, with_hour
 from viewrank.operators.totals import (
@@ -503,8 +503,42 @@ def top_page_runs(spark: SparkSession, folder: str) -> DataFrame:
     return trends.top_page_runs(_views(spark, folder), _blocked(spark, folder))
 
 
+REPORT_DEVICE_SHARES_SQL = f"""WITH {_SQL_VIEWS}, {_SQL_KEPT}, daily AS ({DOMAIN_DAY_TOP_PAGES_SQL.replace(_SQL_VIEWS + ", " + _SQL_KEPT, "one AS (SELECT 1)", 1)}),
+codes AS (SELECT DISTINCT domain_code AS code FROM page_views WHERE domain_code IS NOT NULL),
+pairs AS (SELECT d.code AS site, m.code AS mobile FROM codes d JOIN codes m ON m.code = regexp_replace(d.code, '^([^.]*)', '\\1.m')),
+pages AS (SELECT DISTINCT day, site, mobile, page_title FROM daily JOIN pairs ON domain_code IN (site, mobile) WHERE page_title IS NOT NULL),
+totals AS (SELECT substr(datetime, 1, 10) AS day, domain_code, page_title, sum(count_views) AS n FROM views GROUP BY ALL),
+both_sides AS (SELECT p.day, site, p.page_title, CAST(coalesce(d.n, 0) AS BIGINT) AS desktop_views, CAST(coalesce(m.n, 0) AS BIGINT) AS mobile_views
+          FROM pages p LEFT JOIN totals d ON d.day = p.day AND d.page_title = p.page_title AND d.domain_code = site
+                       LEFT JOIN totals m ON m.day = p.day AND m.page_title = p.page_title AND m.domain_code = mobile)
+SELECT *, CASE WHEN desktop_views + mobile_views > 0 THEN mobile_views / (desktop_views + mobile_views) END AS mobile_share
+FROM both_sides"""
+
+
+def report_device_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """How the views of each page in the daily reports split between desktop and mobile site."""
+    return daily.device_shares(_views(spark, folder), _blocked(spark, folder))
+
+
+_SQL_HOURLY_SUMS = ", ".join(f"CAST(sum(count_views) FILTER (substr(datetime, 12) = '{h:02d}') AS BIGINT)" for h in range(24))
+DAY_VIEW_ARCHIVE_SQL = f"""WITH {_SQL_VIEWS}
+SELECT substr(datetime, 1, 10) AS day, domain_code, page_title, CAST(sum(count_views) AS BIGINT) AS views,
+       [{_SQL_HOURLY_SUMS}] AS hourly_views
+FROM views GROUP BY ALL"""
+
+
+def day_view_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """A row per page and day with its 24 hourly view counts."""
+    return daily.hourly_view_table(_views(spark, folder))
+
+
+def exclusion_encoding_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewed pages that escape the exclusion list only because their title is encoded differently there."""
+    return titles.encoding_gaps(read_table(spark, folder, PAGE_VIEWS), _blocked(spark, folder))
+
+
 def table_oracles() -> dict[str, str]:
-    """DuckDB SQL for each job of this module, keyed by job name."""
+    """DuckDB SQL for each job of this module that SQL can state, keyed by job name."""
     return {
         "blacklist_anti_join": BLACKLIST_ANTI_JOIN_SQL,
         "rank_in_domain": RANK_IN_DOMAIN_SQL,
@@ -535,4 +569,6 @@ def table_oracles() -> dict[str, str]:
         "domain_day_top_pages": DOMAIN_DAY_TOP_PAGES_SQL,
         "rising_pages": RISING_PAGES_SQL,
         "top_page_runs": TOP_PAGE_RUNS_SQL,
+        "report_device_shares": REPORT_DEVICE_SHARES_SQL,
+        "day_view_archive": DAY_VIEW_ARCHIVE_SQL,
     }

@@ -20,7 +20,11 @@ def dump_quality(lines: DataFrame, options: dict[str, str] | None = None) -> Dat
     ``lines`` counts the non-blank lines (the rows the reader returns) and
     ``malformed_share`` is ``malformed / lines``, null for a file of blank lines.
     """
-    parsed = parse_lines(lines, "line", options, keep_blank=True)
+    return quality_of_parsed(parse_lines(lines, "line", options, keep_blank=True))
+
+
+def quality_of_parsed(parsed: DataFrame) -> DataFrame:
+    """The same for lines that :func:`viewrank.sources.text.parse_lines` has parsed, blank ones kept."""
     row = ~F.col("blank")
     totals = parsed.groupBy("file_name").agg(
         F.count_if(row).alias("lines"),

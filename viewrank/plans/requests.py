@@ -68,17 +68,18 @@ def expand_hours(windows: DataFrame) -> DataFrame:
 
     Equal or reversed bounds give no rows.  Other columns of ``windows`` are kept.
     """
-    hours = F.explode(
-        F.when(
-            F.col("start_ts") < F.col("end_ts"),
-            F.sequence(F.col("start_ts"), F.col("end_ts") - interval_hours(1), interval_hours(1)),
-        )
-    )
+    # Days first, then the hours of each: a range of thousands of years stays a small array.
+    last = (F.col("end_ts") - interval_hours(1)).cast("date")
+    days = F.when(F.col("start_ts") < F.col("end_ts"), F.sequence(F.col("start_ts").cast("date"), last))
+    hour = F.col("__day").cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("__hour"))
     keep = [c for c in windows.columns if c not in ("start_hour", "end_hour", "is_valid", "error")]
     return (
         windows.where("is_valid")
-        .select(*keep, hours.alias("hour"))
-        .withColumn("datetime", format_hour_key("hour"))
+        .select(*keep, F.explode(days).alias("__day"))
+        .select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("__hour"))
+        .withColumn("hour", hour)
+        .where((F.col("hour") >= F.col("start_ts")) & (F.col("hour") < F.col("end_ts")))
+        .select(*keep, "hour", format_hour_key("hour").alias("datetime"))
     )
 
 

@@ -55,20 +55,34 @@ def write_hour_partitioned(
     under ``base`` stays as it is.  The size of an hour is bounded by the
     number of sites times the report depth, so one task per hour stays small.
     """
-    cols = [hour_col, "domain_code", "page_title", "count_views"]
+    rows = reports.select(hour_col, "domain_code", "page_title", "count_views")
+    _write_partitions(rows, base, hour_col, report_order(), options)
+
+
+def _write_partitions(rows: DataFrame, base: str, key: str, order: list, options: dict[str, str] | None) -> None:
+    """One sorted file per value of ``key``; partitions that ``rows`` don't name stay as they are."""
     (
-        reports.select(*cols)
-        .repartition(hour_col)
-        .sortWithinPartitions(hour_col, *report_order())
+        rows.repartition(key)
+        .sortWithinPartitions(key, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", 0)
         .options(**write_options(options))
-        .partitionBy(hour_col)
+        .partitionBy(key)
         .csv(base)
     )
 
 
+def write_day_reports(reports: DataFrame, base: str, options: dict[str, str] | None = None) -> None:
+    """Write daily report rows as one file per day under ``base/day=yyyy-MM-dd``, sorted by site, then rank.
+
+    ``reports`` has ``day, domain_code, rank, page_title, views``; a line holds site, title and views, as in an
+    hourly report.  Only the days present are replaced.  ``base`` should hold daily reports alone.
+    """
+    order = [F.col("domain_code").asc_nulls_first(), F.col("views").desc_nulls_last(), F.col("page_title").asc_nulls_last()]
+    _write_partitions(reports.select("day", "domain_code", "page_title", "views"), base, "day", order, options)
+
+
 def write_report_hours(reports: DataFrame, base: str, hours: list[str]) -> None:
     """Write the reports of ``hours``; an hour without rows gets an empty report.
 

@@ -168,12 +168,19 @@ def _report_row(options: dict[str, str] | None = None) -> Column:
     return F.from_csv("value", "domain_code STRING, page_title STRING, count_views BIGINT", dump_options(options))
 
 
-def read_report_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
+def read_day_reports(spark: SparkSession, base: str) -> DataFrame:
+    """Daily reports as ``day, domain_code, rank, page_title, views``; the rank is the line's place among its site's."""
+    lines = read_report_lines(spark, base, "day")
+    by_site = Window.partitionBy("day", "domain_code").orderBy("line_no")
+    return lines.select("day", "domain_code", F.row_number().over(by_site).alias("rank"), "page_title", F.col("count_views").alias("views"))
+
+
+def read_report_lines(spark: SparkSession, paths: str | Iterable[str], key: str = "datetime") -> DataFrame:
     """Report files below ``paths`` with each line's 1-based position in its file.
 
     A gzip file is read whole by one task, in order, so the position is the
     order of rows within the file's task.  Columns: ``datetime`` (from the
-    ``datetime=KEY`` directory), ``line_no``, ``domain_code``, ``page_title``,
+    ``datetime=KEY`` directory; ``key`` names another kind of partition), ``line_no``, ``domain_code``, ``page_title``,
     ``count_views``.  Hidden files such as ``_SUCCESS`` are not read.
     """
     df = spark.read.option("recursiveFileLookup", "true").text(_paths(paths)).select(
@@ -183,7 +190,7 @@ def read_report_lines(spark: SparkSession, paths: str | Iterable[str]) -> DataFr
     )
     by_file = Window.partitionBy("__file").orderBy("__pos")
     return df.select(
-        F.regexp_extract("__file", r"/datetime=([^/]+)/[^/]+$", 1).alias("datetime"),
+        F.regexp_extract("__file", rf"/{key}=([^/]+)/[^/]+$", 1).alias(key),
         F.row_number().over(by_file).alias("line_no"),
         "row.*",
     )

@@ -8,10 +8,11 @@ so a stopped job restarts where it stopped and no file is read twice.
 * :func:`stage_dump_rows` appends every parsed line, tagged with its file and
   hour, to a Parquet table partitioned by hour; the file sink's commit log
   makes each line land exactly once.
-* :func:`rank_arriving_dumps` ranks each micro-batch's hours and writes their
-  reports; an hour's rows all come from its one file, so a batch holds whole
-  hours, and rewriting a batch after a failure replaces the same hours with
-  the same reports.
+* :func:`rank_arriving_dumps` takes the files themselves as the stream, so it also sees
+  dumps without lines.  It checks each one, ranks the whole ones of a micro-batch in one scan and
+  writes their reports.  A damaged dump is recorded and stops no other hour.  It can be
+  delivered again in a folder of its own below the landing folder, under the same name.
+  Repeating a batch after a failure replaces the same hours with the same reports.
 
 Each run here uses an ``availableNow`` trigger: it processes what has
 arrived and stops, which suits an hourly schedule.  Pass
@@ -28,7 +29,8 @@ from viewrank.operators.exclusion import blocked_pairs, exclude_pairs
 from viewrank.operators.ranking import top_pages
 from viewrank.schemas import DEFAULT_TOP_N, PAGE_VIEW_SCHEMA
 from viewrank.sinks.text import write_report_hours
-from viewrank.sources.text import dump_options
+from viewrank.sources.staging import check_files
+from viewrank.sources.text import dump_options, read_hourly_dumps
 
 STAGED_ROW_DDL = "file_name STRING, datetime STRING, domain_code STRING, page_title STRING, count_views BIGINT"
 
@@ -97,20 +99,54 @@ def rank_arriving_dumps(
     files_per_batch: int = 8,
     trigger: dict | None = None,
 ) -> None:
-    """Write the report of every newly arrived dump's hour under ``base/datetime=KEY``."""
+    """Write the report of every newly arrived dump's hour under ``base/datetime=KEY``.
 
-    pairs = blocked_pairs(blocked)
+    A dump without lines gets an empty report, a damaged one none; an earlier report of its hour stays.
+    What arrived is kept beside the reports, see :func:`arrivals` and :func:`arrival_states`.
+    """
 
     def rank_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            if not rows.isEmpty():
-                # One row per dump file of the batch: the work list, not data.
-                hours = [r.datetime for r in rows.select("datetime").distinct().collect() if r.datetime]
-                write_report_hours(top_pages(exclude_pairs(rows, pairs), n), base, hours)
-        finally:
-            rows.unpersist()
+        named = batch.withColumn("file_name", F.element_at(F.split("path", "/"), -1)).withColumn("datetime", dump_file_key("file_name"))
+        checked = check_files(named.where("datetime IS NOT NULL"), "path")
+        # One row per file of the batch, whose number is bounded: the work list, not data.
+        files = checked.orderBy("arrived_at", "path").collect()
+        dumps = {r.datetime: r.path for r in files if r.readable}  # of several deliveries the last counts
+        if dumps:
+            reports = top_pages(exclude_pairs(read_hourly_dumps(spark, list(dumps.values())), pairs), n)
+            write_report_hours(reports, base, list(dumps))
+        record = [(r.file_name, r.datetime, r.arrived_at, not r.readable) for r in files]
+        spark.createDataFrame(record, _ARRIVAL_DDL).coalesce(1).write.mode("overwrite").parquet(f"{_log(base)}/batch={batch_id}")
 
-    rows = read_dump_stream(spark, landing, files_per_batch)
-    writer = rows.writeStream.foreachBatch(rank_batch).option("checkpointLocation", progress)
-    _run(writer, trigger)
+    pairs = blocked_pairs(blocked)
+    files = (
+        spark.readStream.format("binaryFile")
+        .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("latestFirst", "false")
+        .option("maxFileAge", "36500d")
+        .option("recursiveFileLookup", "true")
+        .load(landing)
+        .select("path", F.col("modificationTime").alias("arrived_at"))  # contents aren't read here
+    )
+    _run(files.writeStream.foreachBatch(rank_batch).option("checkpointLocation", progress), trigger)
+
+
+_ARRIVAL_DDL = "file_name STRING, datetime STRING, arrived_at TIMESTAMP, damaged BOOLEAN"
+
+
+def _log(base: str) -> str:
+    return f"{base.rstrip('/')}/_arrivals"  # readers of the reports skip names with an underscore
+
+
+def arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Every dump that :func:`rank_arriving_dumps` took for ``base``: ``file_name, datetime, arrived_at, damaged, batch``."""
+    return spark.read.schema(f"{_ARRIVAL_DDL}, batch BIGINT").parquet(_log(base))
+
+
+def arrival_states(taken: DataFrame) -> DataFrame:
+    """Per hour of :func:`arrivals`: ``damaged_arrivals`` and ``state``, ``damaged`` if the last delivery was, else ``written``."""
+    last = F.max_by("damaged", F.struct("batch", "arrived_at"))
+    return taken.groupBy("datetime").agg(
+        F.count_if("damaged").cast("int").alias("damaged_arrivals"),
+        F.when(last, F.lit("damaged")).otherwise(F.lit("written")).alias("state"),
+    )
