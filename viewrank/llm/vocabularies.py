@@ -75,27 +75,34 @@ class SpacelessBpe(WordEncoder):
     def _open(self) -> None:
         super()._open()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(self.model)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         [self._gap] = self._tokenizer.encode("\0", add_special_tokens=False).ids
         self._merge = self._tokenizer.model.tokenize
-        self._parts, self._plain = re.compile(_PARTS), re.compile(f"(?:{_PARTS})+")
+        self._parts = re.compile(_PARTS)
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._spelled = {ord(c): spell(c)[0][0] for c in map(chr, range(ord("ß"), ord("ÿ") + 1))}  # as the merges write them
 
     def _learn(self, words):
         """Words of plain letters and signs are put together from their parts, of which there are far fewer."""
-        known = self._known
-        plain = [word for word in words if self._plain.fullmatch(word.lower())]
-        parts = [self._parts.findall(word.lower()) for word in plain]
-        others = set(words).difference(plain)
-        new = set().union(*parts).difference(known)
-        letters = {part for part in new if part.isascii() and part.isalpha()}  # these need the merges alone
-        for part in letters:
-            known[part] = array("i", [token.id for token in self._merge(part)]).tobytes()
-        super()._learn([*others, *(new - letters)])
-        known.update(zip(plain, [b"".join(map(known.__getitem__, p)) for p in parts], strict=True))
+        known, plain, others = self._known, [], []
+        for word in words:
+            lower = word.lower()
+            parts = self._parts.findall(lower)
+            if "".join(parts) == lower:
+                plain.append((word, parts))
+            else:
+                others.append(word)
+        for part in {part for _, parts in plain for part in parts}.difference(known):
+            if part.isalpha():  # letters need the merges alone
+                known[part] = array("i", [token.id for token in self._merge(part.translate(self._spelled))]).tobytes()
+            else:
+                others.append(part)
+        super()._learn(others)
+        known.update((word, b"".join([known[part] for part in parts])) for word, parts in plain)
 
     def _encode(self, words):
         """Ids of each word; many words go as one text, with a null character between them to tell them apart."""
