@@ -29,6 +29,7 @@ from viewrank.llm.storage import map_batches
 
 FEATURES = 2048
 SAMPLE_PER_LANGUAGE = 300
+SAMPLE_PARTS = 64  # that a language's documents are first sampled in
 AMBIGUOUS = 0.8  # scores below are flagged
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
@@ -93,16 +94,28 @@ class OutputCodeClassifier:
         return loss.argmin(axis=1), (1 / belief.sum(axis=1)).astype(np.float64)
 
 
+def training_sample(labelled: DataFrame, id_col: str, text_col: str, label_col: str, per_language: int) -> DataFrame:
+    """``_label, _text`` of each language's ``per_language`` documents with the smallest hashed ids.
+
+    The choice is made on hashes, first within parts of a language and then among what
+    these parts kept, so that no task gets more than a few hashes for each part and only
+    chosen texts are sent.  Repeated rows take a place each and are returned once.
+    """
+    keys = F.xxhash64(id_col).alias("_order"), F.xxhash64(id_col, text_col).alias("_key")
+    rows = labelled.select(F.col(label_col).alias("_label"), F.col(text_col).alias("_text"), *keys)
+    rows = rows.where(F.col("_label").isNotNull() & F.col("_text").rlike(r"\p{L}"))
+    chosen = rows.select("_label", "_order", "_key", (F.col("_key") % SAMPLE_PARTS).alias("_part"))
+    for group in (["_label", "_part"], ["_label"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("_order", "_key"))
+        chosen = chosen.withColumn("_place", place).where(F.col("_place") <= per_language).drop("_place")
+    # two numbers per sampled document, of which the driver gets all features anyway
+    few = F.broadcast(chosen.select("_label", "_key"))
+    return rows.join(few, ["_label", "_key"], "left_semi").dropDuplicates(["_label", "_key"]).select("_label", "_text")
+
+
 def fit(labelled: DataFrame, id_col: str, text_col: str, label_col: str, per_language: int = SAMPLE_PER_LANGUAGE):
     """A classifier learned from the bounded sample of ``labelled``."""
-    order = Window.partitionBy("_label").orderBy(F.xxhash64(id_col), id_col)
-    sample = (
-        labelled.select(id_col, F.col(text_col).alias("_text"), F.col(label_col).alias("_label"))
-        .where(F.col("_label").isNotNull() & F.col("_text").rlike(r"\p{L}"))
-        .withColumn("_place", F.row_number().over(order))
-        .where(F.col("_place") <= per_language)
-        .select("_label", "_text")
-    )
+    sample = training_sample(labelled, id_col, text_col, label_col, per_language)
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [ngram_features(t.as_py()).tobytes() for t in batch.column(1)]
