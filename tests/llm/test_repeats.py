@@ -66,3 +66,9 @@ def test_runs_spread_evenly_over_buckets():
 
 def test_nothing_to_cut(no_documents):
     assert repeats.without_repeats(no_documents).count() == 0
+
+
+def test_chunks_of_short_texts_only(spark):
+    rows = [(i, text) for i, text in enumerate(["", None, "a", "short text", "x" * 99, "x" * 99])]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), digest=True).collect()
+    assert len(found) == 6 and all(r.n_removed == 0 and r.n_bytes == len(rows[r.doc_id][1] or "") for r in found)

@@ -32,6 +32,8 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def by_bucket(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
     """The buckets that sorted ``keys`` fall into, each with its stretch of keys."""
+    if not len(keys):
+        return
     number = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
     starts = np.flatnonzero(np.diff(number, prepend=np.uint64(buckets)))
     for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
