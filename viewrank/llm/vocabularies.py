@@ -15,7 +15,7 @@ from collections.abc import Iterable, Sequence
 import numpy as np
 
 CACHED_WORDS = 800_000  # bound on a worker's memory of encoded words
-SLICE = 20_000  # words handed to a tokenizer at once
+SLICE = 1000  # words handed to a tokenizer at once; larger slices leave gaps in a worker's memory
 JOINED = 200  # words that a spaceless tokenizer gets as one text
 
 
