@@ -1,8 +1,9 @@
-"""The word-pair model against a plain implementation, and its probabilities against one."""
+"""The backoff model against a plain implementation, and its probabilities against one."""
 
 from __future__ import annotations
 
 import collections
+import functools
 import re
 from math import log10
 
@@ -21,16 +22,24 @@ def tokens(text):
 
 
 class PlainModel:
-    def __init__(self, texts):
-        self.words = collections.Counter(t for x in texts for t in tokens(x))
-        self.pairs = collections.Counter(p for x in texts for t in [tokens(x)] for p in zip([START, *t], t, strict=False))
-        self.after = collections.Counter()
-        self.next = collections.defaultdict(list)
-        for (a, b), n in self.pairs.items():
-            self.after[a] += n
-            self.next[a].append(b)
-        self.n = self.words.total()
-        self.weights = {}
+    """Probabilities by the recursive definition, from counters of tuples."""
+
+    def __init__(self, texts, order):
+        self.order = order
+        self.counts = {n: collections.Counter(s for x in texts for s in self.sequences(tokens(x), n)) for n in range(1, order + 1)}
+        self.words = collections.Counter({s[0]: c for s, c in self.counts[1].items()})
+        self.after, self.next, self.weights = collections.Counter(), collections.defaultdict(list), {}
+        for n in range(2, order + 1):
+            for s, c in self.counts[n].items():
+                self.after[s[:-1]] += c
+                self.next[s[:-1]].append(s[-1])
+        self.n = self.counts[1].total()
+        self.never_seen = 1 - sum(self.share(1, c) for c in self.words.values()) / self.n
+
+    @staticmethod
+    def sequences(words, n):
+        padded = [*[START] * (n - 1), *words]
+        return [tuple(padded[i : i + n]) for i in range(len(words))]
 
     @staticmethod
     def discounted(counts, n):
@@ -41,40 +50,44 @@ class PlainModel:
         d = ((n + 1) * of[n + 1] / (n * of[n]) - top) / (1 - top) if top < 1 else 0
         return n * d if 0 < d < 1 else n - 0.5
 
-    def word(self, b):
-        if b in self.words:
-            return self.discounted(self.words, self.words[b]) / self.n
-        return 1 - sum(self.discounted(self.words, n) for n in self.words.values()) / self.n
-
-    def pair(self, a, b):
-        if (a, b) in self.pairs:
-            return self.discounted(self.pairs, self.pairs[a, b]) / self.after[a]
-        if a not in self.after:
-            return self.word(b)
-        if a not in self.weights:
-            self.weights[a] = (1 - sum(self.pair(a, x) for x in self.next[a])) / (1 - sum(self.word(x) for x in self.next[a]))
-        return self.weights[a] * self.word(b)
-
-
-@pytest.mark.parametrize("chunk_tokens, bucket_keys", [(1_500_000, 400_000), (400, 300)])
-def test_scores_equal_the_plain_model(documents, monkeypatch, chunk_tokens, bucket_keys):
+    @functools.cache
+    def share(self, n, count):
+        return self.discounted(self.counts[n], count)
+
+    def chance(self, before, word):
+        """The probability of ``word`` after the tuple of words ``before``."""
+        count = self.counts[len(before) + 1][*before, word]
+        if not before:
+            return self.share(1, count) / self.n if count else self.never_seen
+        if count:
+            return self.share(len(before) + 1, count) / self.after[before]
+        if before not in self.after:
+            return self.chance(before[1:], word)
+        if before not in self.weights:
+            freed, unseen = (1 - sum(self.chance(b, x) for x in self.next[before]) for b in (before, before[1:]))
+            self.weights[before] = freed / unseen
+        return self.weights[before] * self.chance(before[1:], word)
+
+
+@pytest.mark.parametrize("order, chunk_tokens, bucket_keys", [(2, 1_500_000, 400_000), (2, 400, 300), (3, 400, 300), (4, 2000, 1000)])
+def test_scores_equal_the_plain_model(documents, monkeypatch, order, chunk_tokens, bucket_keys):
     small = documents.where("doc_id < 60 or doc_id between 300 and 310 or doc_id between 500 and 520")
     texts = texts_by_id(small)
     held = {r.doc_id for r in small.where(F.crc32(F.col("doc_id").cast("string")) % 4 == 0).collect()}
-    model = PlainModel([t for i, t in texts.items() if i not in held])
+    model = PlainModel([t for i, t in texts.items() if i not in held], order)
     monkeypatch.setattr(katz, "CHUNK_TOKENS", chunk_tokens)
     monkeypatch.setattr(exchange, "BUCKET_KEYS", bucket_keys)
-    rows = katz.score_documents(small, F.crc32(F.col("doc_id").cast("string")) % 4 == 0).collect()
+    rows = katz.score_documents(small, F.crc32(F.col("doc_id").cast("string")) % 4 == 0, order=order).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
     for r in rows:
         t = tokens(texts[r.doc_id])
         assert (r.held_out, r.n_tokens, r.train_tokens) == (r.doc_id in held, len(t), model.n)
         assert r.n_known == sum(x in model.words for x in t)
         assert r.base_score == pytest.approx(sum(log10((model.words[x] + 0.1) / (model.n + 0.1 * (len(model.words) + 1))) for x in t))
-        assert r.score == pytest.approx(sum(log10(model.pair(a, b)) for a, b in zip([START, *t], t, strict=False)))
-    for first in [START, *list(model.words)[:40]]:  # probabilities after a word, an unseen one included, add up to one
-        if first is not END:
-            assert sum(model.pair(first, w) for w in [*model.words, "never seen"]) == pytest.approx(1)
+        assert r.score == pytest.approx(sum(log10(model.chance(s[:-1], s[-1])) for s in model.sequences(t, order)))
+    contexts = [c for c in model.next if len(c) == order - 1]
+    for before in [(START,) * (order - 1), *contexts[:20], *contexts[-5:]]:  # an unseen word included, they add up to one
+        assert sum(model.chance(before, w) for w in [*model.words, "never seen"]) == pytest.approx(1)
 
 
 def test_nothing_to_score_or_learn_from(documents, no_documents):

@@ -1,22 +1,23 @@
-"""Scoring text with a Katz backoff model of word pairs, learned from the same corpus.
+"""Scoring text with a Katz backoff model of word sequences, learned from the same corpus.
 
-The probability of a word after another one is defined recursively:
+The probability of a word after the ``order - 1`` words before it is defined recursively:
 
-* the pair was seen in training: its Good-Turing discounted share of the first word's pairs;
-* it was not: the backoff weight of the first word times the probability of the
-  second word alone, which is its discounted share of all tokens, or for a word never
-  seen the share that the discounts left over.
+* the whole sequence was seen in training: its Good-Turing discounted share of all
+  sequences that continue these words;
+* it was not: the backoff weight of these words times the probability of the word
+  after one word less.  The probability of a word alone is its discounted share of all
+  tokens, or for a word never seen the share that the discounts left over.
 
-A backoff weight is what the discounts freed after a word, divided by the probability
-of all words not seen after it, so that the probabilities after each word add up to
-one.  Counts up to ``FREQUENT`` are discounted by Good-Turing estimates; larger ones by a
-hundredth of a count, which leaves something for unseen words after every word.
+A backoff weight is what the discounts freed after a context, divided by the shorter context's
+probability of all words not seen after it, so that the probabilities after each context
+add up to one.  Counts up to ``FREQUENT`` are discounted by Good-Turing estimates; larger ones by a
+hundredth of a count, which leaves something for unseen words after every context.
 
 How the work is spread.  Documents are packed into chunks with a vocabulary of their
-own and written to shared storage.  Chunks send their distinct words and pairs to
+own and written to shared storage.  Chunks send their distinct sequences of each length to
 buckets (:mod:`viewrank.llm.exchange`), which return the training counts; the answers are
-stored as tables partitioned like the chunks.  Each distinct pair is assigned to
-one chunk, which adds it to its first word's sums; these sums meet in buckets again and
+stored as tables partitioned like the chunks.  Each distinct sequence is assigned to
+one chunk, which adds it to its context's sums; these sums meet in buckets again and
 give the backoff weights.  Only the counts of counts (a few numbers) reach the driver.
 
 Defined results: a null text is read as empty and holds the end token only; without any
@@ -45,7 +46,7 @@ CHUNK_TOKENS = 1_500_000
 END, START = b"\n", b"\n\n"  # no word holds a line break
 
 CHUNKS = (
-    "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, n_words long, n_pairs long, "
+    "chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<long>, n_words long, n_tokens long, "
     "words binary, index array<long>, tokens binary"
 )
 ANSWERS = pa.schema(
@@ -56,7 +57,7 @@ SENT = pa.schema([("level", pa.int32()), ("bucket", pa.int32()), ("chunk", pa.in
 SCORED = pa.schema(
     [("chunk", pa.int64()), ("place", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
      ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
-     ("bucket", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary()), ("asked", pa.binary()), ("asking", pa.binary())]
+     ("level", pa.int32()), ("bucket", pa.int32()), ("keys", pa.binary()), ("sums", pa.binary()), ("asked", pa.binary()), ("asking", pa.binary())]
 )
 
 
@@ -78,8 +79,7 @@ def pack_documents(docs: DataFrame, held_out: Column, id_col: str, text_col: str
         tokens = np.fromiter((place[w] for text in texts for w in text), np.uint32)
         index, data = planes.pack(tokens)
         lengths = [len(text) for text in texts]
-        pairs = len(np.unique(pair_codes(tokens, np.array(lengths), len(words))))
-        return number, keys, held, lengths, len(words), pairs, hashes[order].tobytes(), index, data
+        return number, keys, held, lengths, len(words), len(tokens), hashes[order].tobytes(), index, data
 
     longs = pa.list_(pa.int64())
     kinds = (pa.int64(), longs, pa.list_(pa.bool_()), longs, pa.int64(), pa.int64(), pa.binary(), longs, pa.binary())
@@ -102,47 +102,62 @@ def pack_documents(docs: DataFrame, held_out: Column, id_col: str, text_col: str
     return given.mapInArrow(run, CHUNKS)
 
 
-def pair_codes(tokens: np.ndarray, lengths: np.ndarray, n_words: int) -> np.ndarray:
-    """Each token with the one before it as one number; a document's first follows the place ``n_words``."""
-    before = np.empty(len(tokens), np.uint64)
-    before[1:] = tokens[:-1]
-    before[np.cumsum(lengths) - lengths] = n_words
-    return before * np.uint64(n_words + 1) + tokens
+class Sequences:
+    """A chunk's distinct word sequences of one length.
+
+    ``at`` tells for each token which sequence ends there; ``context`` and ``rest`` tell for each
+    sequence which shorter one it has without its last word, and without its first.
+    """
+
+    def __init__(self, keys: np.ndarray, at: np.ndarray, context: np.ndarray | None = None, rest: np.ndarray | None = None):
+        self.keys, self.at, self.context, self.rest = keys, at, context, rest
+        self.in_key_order = np.argsort(keys)
+        # what a longer sequence can continue; the last one is a document's start
+        self.contexts = np.append(keys, np.uint64(xxhash.xxh64_intdigest(START)))
+
+    def longer(self, words: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> Sequences:
+        """The sequences of one word more."""
+        before = np.empty(len(tokens), np.uint64)
+        before[1:] = self.at[:-1]
+        before[starts] = len(self.keys)
+        n = np.uint64(len(words))
+        codes, at = np.unique(before * n + tokens, return_inverse=True)
+        context, rest = (codes // n).astype(np.int64), np.empty(len(codes), np.int64)
+        rest[at] = self.at
+        keys = mixed(self.contexts[context] * np.uint64(0x9E3779B97F4A7C15) + words[(codes % n).astype(np.int64)])
+        return Sequences(keys, at, context, rest)
 
 
 class Chunk:
-    """A chunk's tokens, words and pairs, with the keys that it exchanges in sorted order."""
+    """A chunk's documents and its distinct word sequences of each length up to ``order``."""
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, order: int):
         self.number, self.doc_ids, self.lengths = row["chunk"], row["doc_ids"], np.array(row["lengths"])
         self.held_out = np.array(row["held_out"], bool)
-        self.words = np.frombuffer(row["words"], np.uint64)
-        n = int(self.lengths.sum())
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        words, n = np.frombuffer(row["words"], np.uint64), row["n_tokens"]
         blocks = range(-(-n // planes.BLOCK))
-        self.tokens = np.concatenate([planes.unpack_block(row["index"], row["tokens"], n, b) for b in blocks])
-        size = np.uint64(len(self.words) + 1)
-        codes, self.pair_of = np.unique(pair_codes(self.tokens, self.lengths, len(self.words)), return_inverse=True)
-        self.first, self.second = (codes // size).astype(np.int64), (codes % size).astype(np.int64)
-        self.contexts = np.append(self.words, np.uint64(xxhash.xxh64_intdigest(START)))
-        keys = mixed(self.contexts[self.first] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.second])
-        self.pair_order = np.argsort(keys)
-        self.pair_keys = keys[self.pair_order]
-
-    def training_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often the training documents hold each word and each pair, in key order."""
+        tokens = np.concatenate([planes.unpack_block(row["index"], row["tokens"], n, b) for b in blocks])
+        self.levels = {1: Sequences(words, tokens)}
+        for level in range(2, order + 1):
+            self.levels[level] = self.levels[level - 1].longer(words, tokens, self.starts)
+
+    def training_counts(self, level: int) -> np.ndarray:
+        """How often the training documents hold each sequence of ``level`` words."""
         learn = np.repeat(~self.held_out, self.lengths)
-        words = np.bincount(self.tokens[learn], minlength=len(self.words))
-        return words, np.bincount(self.pair_of[learn], minlength=len(self.first))[self.pair_order]
+        return np.bincount(self.levels[level].at[learn], minlength=len(self.levels[level].keys))
 
 
 def count_in_buckets(chunks: DataFrame, buckets: dict[int, int]) -> DataFrame:
-    """The training count of every word (level 1) and pair (level 2) a chunk holds, in its key order."""
+    """The training count of every sequence a chunk holds, by length (``level``) and in key order."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                chunk = Chunk(batch.slice(i, 1).to_pylist()[0])
-                for level, keys, counts in zip((1, 2), (chunk.words, chunk.pair_keys), chunk.training_counts(), strict=True):
+                chunk = Chunk(batch.slice(i, 1).to_pylist()[0], max(buckets))
+                for level, sequences in chunk.levels.items():
+                    order = sequences.in_key_order
+                    keys, counts = sequences.keys[order], chunk.training_counts(level)[order]
                     rows = [
                         (level, bucket, chunk.number, keys[at].tobytes(), counts[at].astype(np.uint32).tobytes())
                         for bucket, at in by_bucket(keys, buckets[level])
@@ -200,73 +215,75 @@ class Discounts:
         return (rare + SLIGHT * sum(found[FREQUENT : FREQUENT + 2])) / self.tokens
 
 
-def score_chunks(chunks: DataFrame, answers: DataFrame, found: dict[int, list[int]], buckets: int) -> DataFrame:
+def score_chunks(chunks: DataFrame, answers: DataFrame, found: dict[int, list[int]], buckets: dict[int, int]) -> DataFrame:
     """Scores without backoff weights, one row per document, and what the weights need, one per bucket."""
-    words_left, pairs_left = Discounts(found[1]), Discounts(found[2])
-    n_tokens, unseen = words_left.tokens, words_left.left_over(found[1])
-    below = n_tokens + ADDED * (words_left.types + 1)
+    left = {level: Discounts(of_counts) for level, of_counts in found.items()}
+    n_tokens, unseen = left[1].tokens, left[1].left_over(found[1])
+    below = n_tokens + ADDED * (left[1].types + 1)
 
     def score(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        chunk = Chunk(rows.to_pylist()[0])
+        chunk = Chunk(rows.to_pylist()[0], max(found))
         replies = replies.sort_by([("level", "ascending"), ("bucket", "ascending")])
-        level = replies["level"].to_numpy()
-        word_count = joined(replies["counts"].filter(pa.array(level == 1)), np.uint32).astype(np.int64)
-        pair_count, own = np.empty(len(chunk.first), np.int64), np.empty(len(chunk.first), bool)
-        pair_count[chunk.pair_order] = joined(replies["counts"].filter(pa.array(level == 2)), np.uint32)
-        flags = [
-            np.unpackbits(np.frombuffer(o.as_py(), np.uint8), count=len(c.as_py()) // 4)
-            for o, c, at in zip(replies["own"], replies["counts"], level, strict=True)
-            if at == 2
-        ]
-        own[chunk.pair_order] = np.concatenate(flags)
-
-        alone = np.where(word_count > 0, words_left.apply(word_count) / max(n_tokens, 1), unseen)
-        # a document's start comes before as many tokens as there are training documents, or ends
-        end = np.flatnonzero(chunk.words == np.uint64(xxhash.xxh64_intdigest(END)))
-        followed = np.append(word_count, word_count[end])[chunk.first]
-        after = pairs_left.apply(pair_count) / np.maximum(followed, 1)
-        seen = pair_count > 0
-        value = np.log10(np.where(seen, after, alone[chunk.second]))
-
-        starts = np.cumsum(chunk.lengths) - chunk.lengths
+        words = chunk.levels[1]
+        word_count, _ = answered(replies, 1, words)
         base = np.log10((word_count + ADDED) / below)
         known = (word_count > 0).astype(np.int64)
-        per_doc = [np.add.reduceat(v, starts) for v in (known[chunk.tokens], base[chunk.tokens], value[chunk.pair_of])]
-        out = [
-            (chunk.number, i, key, held, n, known, b, s, None, None, None, None, None)
-            for i, (key, held, n, known, b, s) in enumerate(
-                zip(chunk.doc_ids, chunk.held_out.tolist(), chunk.lengths.tolist(), *(v.tolist() for v in per_doc), strict=True)
-            )
-        ]
-
-        # sums after each word, over the pairs this chunk answers for
-        mine = own & seen
-        sums = np.stack(
-            [np.bincount(chunk.first[mine], weights=w[mine], minlength=len(chunk.contexts)) for w in (after, alone[chunk.second])], axis=1
-        )
-        # which documents back off, and after which word
-        asks = ~seen[chunk.pair_of] & (followed[chunk.pair_of] > 0)
-        doc = np.repeat(np.arange(len(chunk.lengths)), chunk.lengths)[asks]
-        word = chunk.first[chunk.pair_of[asks]]
-        keys = mixed(chunk.contexts)
-        order = np.argsort(keys)
-        rank = np.empty(len(keys), np.int64)
-        rank[order] = np.arange(len(keys))
-        by_key = np.argsort(rank[word], kind="stable")
-        asking, asked = doc[by_key].astype(np.uint32), rank[word][by_key]
-        used = sums[order].any(axis=1)
-        for bucket, at in by_bucket(keys[order], buckets):
-            give = np.flatnonzero(used[at]) + at.start
-            take = slice(*np.searchsorted(asked, [at.start, at.stop]))
-            out.append(
-                (chunk.number, *[None] * 7, bucket, keys[order][give].tobytes(), sums[order][give].tobytes(),
-                 keys[order][asked[take]].tobytes(), asking[take].tobytes())
-            )
-        return table(SCORED, out)
+        chance = np.where(word_count > 0, left[1].apply(word_count) / max(n_tokens, 1), unseen)
+        # a document's start comes before as many tokens as there are training documents, or ends
+        ends = word_count[words.keys == np.uint64(xxhash.xxh64_intdigest(END))]
+
+        shorter, shorter_count, weighed = words, word_count, []
+        for level in range(2, max(found) + 1):
+            here = chunk.levels[level]
+            count, own = answered(replies, level, here)
+            followed, seen = np.append(shorter_count, ends)[here.context], count > 0
+            after, lower = left[level].apply(count) / np.maximum(followed, 1), chance[here.rest]
+            chance = np.where(seen, after, lower)
+            # sums after each context, over the sequences this chunk answers for
+            mine = own & seen
+            sums = [np.bincount(here.context[mine], weights=w[mine], minlength=len(shorter.contexts)) for w in (after, lower)]
+            asks = np.flatnonzero((~seen & (followed > 0))[here.at])
+            doc = np.searchsorted(chunk.starts, asks, side="right") - 1
+            parts = for_weights(shorter.contexts, np.stack(sums, axis=1), doc, here.context[here.at[asks]], buckets[level - 1])
+            weighed += [(chunk.number, *[None] * 7, level, *part) for part in parts]
+            shorter, shorter_count = here, count
+
+        value = np.log10(chance)[shorter.at]
+        per_doc = [np.add.reduceat(v, chunk.starts).tolist() for v in (known[words.at], base[words.at], value)]
+        heads = zip(chunk.doc_ids, chunk.held_out.tolist(), chunk.lengths.tolist(), *per_doc, strict=True)
+        return table(SCORED, [(chunk.number, i, *head, *[None] * 6) for i, head in enumerate(heads)] + weighed)
 
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, ddl(SCORED))
 
 
+def answered(replies: pa.Table, level: int, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
+    """The training count of each of a chunk's sequences, and whether the chunk answers for it."""
+    replies = replies.filter(pa.array(replies["level"].to_numpy() == level))
+    count, own = np.empty(len(sequences.keys), np.int64), np.empty(len(sequences.keys), bool)
+    count[sequences.in_key_order] = joined(replies["counts"], np.uint32)
+    sizes = [len(c.as_py()) // 4 for c in replies["counts"]]
+    flags = [np.unpackbits(np.frombuffer(o.as_py(), np.uint8), count=n) for o, n in zip(replies["own"], sizes, strict=True)]
+    own[sequences.in_key_order] = np.concatenate(flags)
+    return count, own
+
+
+def for_weights(contexts: np.ndarray, sums: np.ndarray, doc: np.ndarray, asked: np.ndarray, buckets: int) -> Iterator[tuple]:
+    """Per bucket: the sums after its contexts, and which documents back off after which context."""
+    keys = mixed(contexts)
+    order = np.argsort(keys)
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = np.arange(len(keys))
+    by_key = np.argsort(rank[asked], kind="stable")
+    asking, asked = doc[by_key].astype(np.uint32), rank[asked][by_key]
+    keys, sums = keys[order], sums[order]
+    used = sums.any(axis=1)
+    for bucket, at in by_bucket(keys, buckets):
+        give = np.flatnonzero(used[at]) + at.start
+        take = slice(*np.searchsorted(asked, [at.start, at.stop]))
+        if len(give) or take.start < take.stop:
+            yield bucket, keys[give].tobytes(), sums[give].tobytes(), keys[asked[take]].tobytes(), asking[take].tobytes()
+
+
 def weigh_backoffs(scored: DataFrame) -> DataFrame:
     """``chunk, place, weights``: the logarithms of the backoff weights each document needs, added up."""
     schema = pa.schema([("chunk", pa.int64()), ("place", pa.int64()), ("weights", pa.float64())])
@@ -285,26 +302,26 @@ def weigh_backoffs(scored: DataFrame) -> DataFrame:
                 out += [(row["chunk"], int(i), float(total[i])) for i in np.unique(doc)]
         return table(schema, out)
 
-    rows = scored.where("bucket is not null").select("bucket", "chunk", "keys", "sums", "asked", "asking")
-    parts = rows.groupBy("bucket").applyInArrow(weigh, ddl(schema))
+    rows = scored.where("bucket is not null").select("level", "bucket", "chunk", "keys", "sums", "asked", "asking")
+    parts = rows.groupBy("level", "bucket").applyInArrow(weigh, ddl(schema))
     return parts.groupBy("chunk", "place").agg(F.sum("weights").alias("weights"))
 
 
-def score_documents(docs: DataFrame, held_out: Column, id_col="doc_id", text_col="text") -> DataFrame:
-    """Score every document under the model learned from those not ``held_out``.
+def score_documents(docs: DataFrame, held_out: Column, id_col="doc_id", text_col="text", order: int = 2) -> DataFrame:
+    """Score every document under the model of up to ``order`` words learned from those not ``held_out``.
 
     Returns ``id_col, held_out, n_tokens, n_known, train_tokens, base_score, score``; the
     baseline adds ``ADDED`` to each word's count, and both scores are base-10 logarithms.
     """
     chunks = stored(pack_documents(docs, held_out, id_col, text_col), "none")
-    sizes = chunks.agg(F.sum("n_words"), F.sum("n_pairs")).first()
-    buckets = {level: buckets_for(sizes[level - 1] or 0) for level in (1, 2)}
+    sizes = chunks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+    buckets = {level: buckets_for(sizes[level > 1] or 0) for level in range(1, order + 1)}
     answers = stored(count_in_buckets(chunks, buckets))
     places = [F.sum(F.col("of_counts")[i]) for i in range(FREQUENT + 4)]
-    found = {1: [0] * (FREQUENT + 4), 2: [0] * (FREQUENT + 4)}
+    found = {level: [0] * (FREQUENT + 4) for level in buckets}
     found |= {r[0]: list(r[1:]) for r in answers.where("of_counts is not null").groupBy("level").agg(*places).collect()}
-    scored = stored(score_chunks(chunks, answers.drop("of_counts"), found, buckets[1]))
-    documents = scored.where("bucket is null").drop("bucket", "keys", "sums", "asked", "asking")
+    scored = stored(score_chunks(chunks, answers.drop("of_counts"), found, buckets))
+    documents = scored.where("bucket is null").drop("level", "bucket", "keys", "sums", "asked", "asking")
     weights = weigh_backoffs(scored)
     return documents.join(weights, ["chunk", "place"], "left").select(
         F.col("doc_id").alias(id_col),
