@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from viewrank.llm import neighbours
@@ -57,14 +58,34 @@ def test_recall_on_the_embeddings_table(spark, tables_root):
     assert share >= 0.95, share
 
 
-def test_recall_holds_in_larger_forests():
-    draw = np.random.default_rng(8)
-    vectors = draw.normal(size=(50_000, 64)).astype(np.float32)  # without clusters, the hardest case
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+def unit_vectors(draw, rows, spread=None):
+    """Random directions, or groups of fifty around common centres."""
+    vectors = draw.normal(size=(rows, 64))
+    if spread is not None:
+        vectors = np.repeat(vectors[: rows // 50], 50, axis=0) + spread * vectors
+    vectors = vectors[draw.permutation(rows)].astype(np.float32)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("spread, most", [(None, 1.0), (0.3, 0.01)])
+def test_leaves_follow_the_data_and_recall_holds_in_larger_forests(spread, most):
+    vectors = unit_vectors(np.random.default_rng(8), 50_000, spread)  # without groups: the hardest case
     depth, hits = 10, 0
     forest = neighbours.Forest(vectors[:30_000], depth)
+    enough = neighbours.leaves_to_see(forest, vectors[:30_000])
+    assert enough <= most * neighbours.TREES * 2**depth
     leaves = forest.leaves(vectors)
     for q in range(0, 50_000, 1000):
         near = np.argsort(-(vectors @ vectors[q]))[1:6]
-        hits += np.isin(leaves[near], forest.search(vectors[q], neighbours.leaves_to_see(depth))).any(axis=1).sum()
-    assert hits / 250 >= 0.9, hits / 250
+        hits += np.isin(leaves[near], forest.search(vectors[q], enough)).any(axis=1).sum()
+    assert hits / 250 >= 0.9, (hits / 250, enough)
+
+
+def test_search_reaches_leaves_by_the_widest_margin_crossed():
+    vectors = unit_vectors(np.random.default_rng(4), 500)
+    forest = neighbours.Forest(vectors, 4)
+    for query in vectors[:20]:
+        crossed = forest.crossings(query)
+        order = forest.search(query, len(crossed))
+        assert sorted(order) == list(range(len(crossed)))
+        assert (np.diff(crossed[order]) >= 0).all()

@@ -4,9 +4,10 @@ A tree halves the vectors again and again: at each node by the plane between two
 vectors drawn at random, moved so that half of them lie on either side.  A query walks all trees at once
 with one priority queue.  It always follows the most promising open branch of any tree,
 that is the one whose planes it crosses by the least, until it has seen enough leaves.
-The vectors in these leaves are then ranked by their exact cosine.  Enough is a share of
-all leaves: where the nearest vectors are hardly nearer than others, they lie in more
-leaves the larger the forest is, and a fixed number would find fewer and fewer of them.
+The vectors in these leaves are then ranked by their exact cosine.  How many leaves are enough
+is measured on the fitting sample, whose true neighbours are known: vectors in tight groups
+need few, vectors whose nearest are hardly nearer than others need a large share.  Neighbours
+in the whole table are nearer than those in a sample of it, so they take no more.
 
 The planes are fitted on a bounded sample of ``SAMPLE`` vectors and broadcast; every vector is
 indexed.  Equal vectors are one entry with their smallest ids, so a vector that makes up a
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from viewrank.llm.storage import map_batches, stored
 
 TREES, LEAF, SAMPLE = 12, 64, 30_000
-LEAST_LEAVES, LEAF_SHARE = 120, 0.06  # that a query sees, over all trees
+PROBES, RECALL = 400, 0.97  # sampled queries, and the share of their neighbours that has to be found
 GROUP_ROWS = 40_000  # leaf entries that are searched together
 
 
@@ -67,6 +68,17 @@ class Forest:
             out[:, tree] = node - (2**self.depth - 1) + tree * 2**self.depth
         return out
 
+    def crossings(self, query: np.ndarray) -> np.ndarray:
+        """For each leaf, the widest margin on the way to it: :meth:`search` reaches the leaves in this order."""
+        margins = self.planes @ query - self.offsets
+        crossed = np.zeros((len(self.planes), 1), np.float32)
+        for level in range(self.depth):
+            here = margins[:, 2**level - 1 : 2 ** (level + 1) - 1]
+            # the left child is the far one where the margin is positive
+            left, right = (np.where(far, np.maximum(crossed, np.abs(here)), crossed) for far in (here > 0, here <= 0))
+            crossed = np.stack([left, right], axis=2).reshape(len(crossed), -1)
+        return crossed.ravel()
+
     def search(self, query: np.ndarray, leaves: int) -> list[int]:
         """The first ``leaves`` leaves that the shared queue reaches."""
         first_leaf, found = 2**self.depth - 1, []
@@ -83,9 +95,20 @@ class Forest:
         return found
 
 
-def leaves_to_see(depth: int, trees: int = TREES) -> int:
-    """How many leaves a query visits in a forest of this depth."""
-    return max(LEAST_LEAVES, int(np.ceil(LEAF_SHARE * trees * 2**depth)))
+def leaves_to_see(forest: Forest, sample: np.ndarray, k: int = 5) -> int:
+    """How many leaves a query has to see to find ``RECALL`` of its ``k`` nearest, measured on the sample."""
+    k = min(k, len(sample) - 1)
+    if k < 1:
+        return len(forest.planes) * 2**forest.depth
+    asked = np.arange(min(PROBES, len(sample)))
+    score = sample[asked] @ sample.T
+    score[asked, asked] = -np.inf
+    near = np.argpartition(-score, k - 1, axis=1)[:, :k]
+    needed = []
+    for query, homes in zip(asked, forest.leaves(sample[near.ravel()]).reshape(*near.shape, -1), strict=True):
+        crossed = forest.crossings(sample[query])
+        needed += np.searchsorted(np.sort(crossed), crossed[homes].min(axis=1), side="right").tolist()
+    return int(np.quantile(needed, RECALL, method="higher"))
 
 
 def usable(vector: Column) -> Column:
@@ -118,7 +141,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col="vec_id", v
     sample = entries.select("v").orderBy(F.xxhash64("entry"), "entry").limit(SAMPLE).toArrow()["v"] if n else None
     rows = _unit(_matrix(sample)) if n else np.zeros((0, 1))
     depth = max(0, int(np.ceil(np.log2(max(1, min(n / LEAF, len(rows) / 8))))))
-    forest = vectors.sparkSession.sparkContext.broadcast(Forest(rows.astype(np.float32), depth))
+    fitted = Forest(rows.astype(np.float32), depth)
+    enough = leaves_to_see(fitted, rows.astype(np.float32), k)
+    forest = vectors.sparkSession.sparkContext.broadcast(fitted)
     groups = max(1, n * TREES // GROUP_ROWS)
 
     def place_entries(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -132,7 +157,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col="vec_id", v
     def walk(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts, leaves, again = [], [], []
         for row, query in enumerate(_unit(_matrix(batch.column(1))).astype(np.float32)):
-            found = np.array(forest.value.search(query, leaves_to_see(depth)), np.int32)
+            found = np.array(forest.value.search(query, enough), np.int32)
             found = found[np.argsort(found % groups, kind="stable")]
             met, starts = np.unique(found % groups, return_index=True)
             parts += met.tolist()
