@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SLICE_ROWS = 1000  # rows a Python step works on at once, which bounds its memory
 
 
@@ -30,10 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame, codec: str = "zstd") -> DataFrame:
-    """``df`` written once as Parquet in shared storage and read back."""
-    folder = shared_folder(df.sparkSession)
-    df.write.option("compression", codec).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """``df`` written once as Parquet in shared storage and read back.
+
+    Later steps read the table, so the shuffle files behind it go as soon as it is written and
+    don't wait for the driver to collect its garbage.
+    """
+    spark = df.sparkSession
+    folder, before = shared_folder(spark), spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.option("compression", codec).parquet(folder)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def numbered(df: DataFrame) -> DataFrame:
