@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import gzip
 import os
+import zlib
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.conftest import multiset
 from viewrank.sinks.text import write_delimited, write_hour_partitioned
@@ -209,3 +211,28 @@ def test_written_text_reads_back_as_the_same_rows(spark, workdir):
     target = os.path.join(workdir, "out")
     write_delimited(df, target, max_files=3)
     assert multiset(read_delimited(spark, target).collect()) == multiset(rows)
+
+
+@pytest.mark.parametrize("max_files, header", [(1, "true"), (4, "true"), (4, "false"), (9, "false")])
+def test_files_are_joined_from_texts_that_each_task_compressed(spark, workdir, max_files, header):
+    df = spark.range(0, 6000, 1, 6).select(F.lit("en").alias("site"), F.col("id").alias("views"))
+    target = os.path.join(workdir, "out")
+    write_delimited(df, target, max_files=max_files, options={"header": header})
+    assert {f for f in os.listdir(target) if f.startswith("_")} == {"_SUCCESS"}
+    files = [f for f in os.listdir(target) if f.endswith(".csv.gz") and not f.startswith(".")]
+    assert len(files) == min(max_files, 6)
+    lines, texts = [], 0
+    for name in files:
+        with open(os.path.join(target, name), "rb") as file:
+            data = file.read()
+        own = gzip.decompress(data).decode().splitlines()
+        if header == "true":
+            assert own.pop(0) == "site views"
+        lines += own
+        while data:
+            text = zlib.decompressobj(31)
+            texts += bool(text.decompress(data).removeprefix(b"site views\n"))
+            data = text.unused_data
+    assert texts == 6
+    assert sorted(lines) == sorted(f"en {i}" for i in range(6000))
+    assert spark.read.text(target).count() == 6000 + (len(files) if header == "true" else 0)
