@@ -11,6 +11,7 @@ from viewrank.jobs import pipeline
 from viewrank.operators.daily import device_shares
 from viewrank.operators.ranking import with_hour
 from viewrank.operators.titles import encoding_gaps, plain_title
+from viewrank.operators.trends import rising_pages
 from viewrank.plans.requests import expand_hours, resolve_windows
 from viewrank.sinks.tables import read_day_table
 from viewrank.sources.text import read_day_reports
@@ -77,6 +78,20 @@ def test_device_shares(spark):
     )
 
 
+def test_rising_pages_compare_hours_once_and_not_for_every_row(spark):
+    rows = [(1, 5, "en", "A", 5), (2, 5, "en", "A", 9), (2, 5, "en", "A", 1), (2, 5, "en", "New", 3), (2, 5, "en", None, 3), (2, 5, None, "A", 2),
+            (1, 5, "en", "Less", 9), (2, 5, "en", "Less", 8), (1, 5, "en", "Gone", 4), (2, 5, "en", "No", 7), (2, 6, "en", "A", 50), (3, 5, "en", "A", 11),
+            (2, 5, "en", "Null", None), (1, 7, "en", "No", 1), (2, 7, "en", "B", 1)]
+    views = with_hour(spark.createDataFrame([(_name(day, hour), *r) for day, hour, *r in rows], VIEWS))
+    found = rising_pages(views, spark.createDataFrame([("en", "No")], PAIRS))
+    assert multiset(found.collect()) == multiset([
+        ("2020-06-02-04", "en", 1, "A", 10, 5, 5), ("2020-06-02-04", "en", 2, "New", 3, 0, 3), ("2020-06-02-04", "en", 3, None, 3, 0, 3),
+        ("2020-06-02-04", None, 1, "A", 2, 0, 2), ("2020-06-03-04", "en", 1, "A", 11, 10, 1), ("2020-06-02-06", "en", 1, "B", 1, 0, 1),
+    ])
+    # A semi join of the hours would be moved down to the single rows.
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_request_for_all_years(spark):
     requests = spark.createDataFrame(
         [(1, "b", "0001-01-01-00", "9999-12-31-23", dt.datetime(2020, 6, 1)), (2, "b", "2020-06-01-22", "2020-06-02-01", dt.datetime(2020, 6, 1))],
