@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from tests.conftest import multiset
 from tests.test_store_and_pipeline import _file_state
 from viewrank.jobs import pipeline
-from viewrank.operators.daily import device_shares
+from viewrank.operators.daily import device_shares, hourly_view_table
 from viewrank.operators.ranking import with_hour
 from viewrank.operators.titles import encoding_gaps, plain_title
 from viewrank.operators.trends import rising_pages
@@ -68,6 +70,15 @@ def test_archive_holds_24_counts_a_day(spark, workdir):
     assert found() == sorted([*one, ("2020-06-02", "de", "B", 2, [2, *none[:23]])], key=str)
 
 
+def test_archive_sums_pages_in_small_portions(spark):
+    rows = spark.range(0, 8000, 1, 1).select(
+        F.lit("2020-06-01-05").alias("datetime"), F.lit("en").alias("domain_code"), F.col("id").cast("string").alias("page_title"), F.col("id").alias("count_views")
+    )
+    table = hourly_view_table(rows)
+    assert "REPARTITION_BY_NUM" in table._jdf.queryExecution().executedPlan().toString()
+    assert table.count() == 8000
+
+
 def test_device_shares(spark):
     rows = [("en", "A", 6), ("en.m", "A", 2), ("en.m", "B", 5), ("en.d", "A", 1), ("de", "C", 3), ("en", "Z", 0), ("en.m", None, 4), ("en", "No", 1), ("en.m", "No", 3)]
     views = with_hour(spark.createDataFrame([(_name(1, 1), *r) for r in rows], VIEWS))

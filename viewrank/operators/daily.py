@@ -21,7 +21,12 @@ def hourly_view_table(views: DataFrame) -> DataFrame:
     """``day, domain_code, page_title, views, hourly_views``: one row per page and day, with its 24 hourly counts.
 
     An hour without any counted row of the page is null, as is the sum of a day without any.
+    Rows are spread over the shuffle partitions before they are summed: a row of 24 sums takes far more
+    memory than the row it comes from, and one file part can hold many millions of pages.
     """
+    parts = int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = ["datetime", *PAGE, "count_views"]
+    views = views.select(*columns).repartition(parts, *columns)
     hour = F.substring("datetime", 12, 2).cast("int")
     sums = [F.sum(F.when(hour == h, F.col("count_views"))) for h in range(24)]
     return (
