@@ -19,6 +19,7 @@ from viewrank.sources.text import (
     read_dump_lines,
     read_dumps_permissive,
     read_hourly_dumps,
+    read_joined_lines,
     read_report_lines,
     read_reports,
 )
@@ -236,3 +237,30 @@ def test_files_are_joined_from_texts_that_each_task_compressed(spark, workdir, m
     assert texts == 6
     assert sorted(lines) == sorted(f"en {i}" for i in range(6000))
     assert spark.read.text(target).count() == 6000 + (len(files) if header == "true" else 0)
+
+
+@pytest.mark.parametrize("portion", [500, 1000, 1 << 20])
+def test_one_joined_file_is_read_by_many_tasks(spark, workdir, portion):
+    df = spark.range(0, 6000, 1, 6).select(F.lit("é").alias("site"), F.col("id").alias("views"))
+    target = os.path.join(workdir, "out")
+    write_delimited(df, target, options={"header": "true"})
+    lines = read_joined_lines(spark, target, portion)
+    assert multiset(lines.collect()) == multiset([("site views", True), *((f"é {i}", False) for i in range(6000))])
+    if portion < 1 << 20:
+        rows = lines.groupBy(F.spark_partition_id()).count().collect()
+        assert len(rows) >= 5 and max(r["count"] for r in rows) <= 2001
+
+
+def test_a_cut_file_is_an_error_and_other_gzip_files_are_read_whole(spark, workdir):
+    data = gzip.compress(b"a\r\nb\n\n", mtime=1) + gzip.compress(b"c\n", mtime=2) + gzip.compress(b"d", mtime=1)
+    path = os.path.join(workdir, "x.gz")
+    with open(path, "wb") as out:
+        out.write(data)
+    for portion in (5, 40, 1000):
+        assert multiset(read_joined_lines(spark, workdir, portion).collect()) == multiset(
+            [("a", True), ("b", False), ("", False), ("c", False), ("d", False)]
+        )
+    with open(path, "wb") as out:
+        out.write(data[:-12])
+    with pytest.raises(Exception, match="ends within a gzip text"):
+        read_joined_lines(spark, workdir).collect()
